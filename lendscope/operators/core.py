@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.bands import age_band, delinquency_bucket, income_band
 from lendscope.functions.casts import safe_ratio
 from lendscope.functions.keys import surrogate_key
+from lendscope.operators.staging import STG_APPLICATIONS_COLUMNS
 
 DIM_APPLICANTS_COLUMNS = [
     "application_id", "gender", "education", "family_status", "housing_type", "income_type",
@@ -83,7 +84,8 @@ def applicant_view(stg_apps: DataFrame) -> DataFrame:
     """
     derived = {**_dimension_columns(), **_fact_columns()}
     names = list(dict.fromkeys(FCT_APPLICATIONS_COLUMNS + DIM_APPLICANTS_COLUMNS))
-    return stg_apps.select(*[derived.get(c, F.col(c)).alias(c) for c in names])
+    carried = [c for c in stg_apps.columns if c not in names and c not in STG_APPLICATIONS_COLUMNS]
+    return stg_apps.select(*[derived.get(c, F.col(c)).alias(c) for c in names], *carried)
 
 
 def with_applicant_attributes(fact: DataFrame, dim: DataFrame, columns: list[str]) -> DataFrame:

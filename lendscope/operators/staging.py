@@ -8,7 +8,9 @@ Each function is a single projection that Spark fuses into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.casts import (
@@ -54,13 +56,19 @@ def _typed(df: DataFrame):
     return strict, lenient, money
 
 
-def stg_applications(raw: DataFrame) -> DataFrame:
-    """Staged labelled applications (one row per raw application)."""
+def stg_applications(raw: DataFrame, carry: Sequence[Column] = (), labelled: bool = True) -> DataFrame:
+    """Staged applications (one row per raw application).
+
+    ``carry`` appends extra columns computed from the raw row in the same
+    pass. Held-out applications have no outcome: with ``labelled=False``
+    ``is_default`` is null.
+    """
     strict, lenient, money = _typed(raw)
     days_employed = lenient("DAYS_EMPLOYED")
+    outcome = strict("TARGET") if labelled else F.lit(None).cast("long")
     return raw.select(
         strict("SK_ID_CURR").alias("application_id"),
-        strict("TARGET").alias("is_default"),
+        outcome.alias("is_default"),
         F.col("NAME_CONTRACT_TYPE").alias("contract_type"),
         recode(F.col("CODE_GENDER"), "XNA", "Unknown").alias("gender"),
         parse_flag(F.col("FLAG_OWN_CAR")).alias("owns_car"),
@@ -82,6 +90,7 @@ def stg_applications(raw: DataFrame) -> DataFrame:
         lenient("REGION_RATING_CLIENT").alias("region_rating"),
         money("EXT_SOURCE_2").alias("ext_score_2"),
         money("EXT_SOURCE_3").alias("ext_score_3"),
+        *carry,
     )
 
 

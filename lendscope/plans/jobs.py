@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.operators import core, history, marts, staging
+from lendscope.operators import core, history, insights, marts, staging
 from lendscope.plans.model import CreditModel
 
 
@@ -94,3 +94,142 @@ def portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline portfolio figures in one row."""
     return _model(spark, data_dir).portfolio_kpis
+
+
+# Analyses of the late-payment bands
+
+
+def risk_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each band's default rate relative to the never-late band and to the portfolio."""
+    return insights.risk_lift(_model(spark, data_dir).applicant_credit_profile).orderBy("late_payment_band")
+
+
+def risk_gradient_late_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in default % from each late-payment band to the next worse one."""
+    return insights.risk_gradient_late_bands(_model(spark, data_dir).credit_history_risk)
+
+
+def measure_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest band means of prior credits and external debt."""
+    return insights.measure_spread(
+        _model(spark, data_dir).credit_history_risk, "late_payment_band", ["avg_prior_credits", "avg_external_debt"]
+    )
+
+
+def thin_file_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Never-late applicants split by whether they have any paid record."""
+    return insights.thin_file_split(_model(spark, data_dir).flagged_profile)
+
+
+def manual_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants late on more than a quarter of their paid installments."""
+    return insights.manual_review_queue(_model(spark, data_dir).applicant_credit_profile)
+
+
+def monotone_late_band_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-payment bands pooled into a ladder whose default rate never falls."""
+    return insights.monotone_late_band_pooling(_model(spark, data_dir).credit_history_risk)
+
+
+def credit_history_risk_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % per late-payment band within each contract type."""
+    return insights.credit_history_risk_by_product(_model(spark, data_dir).flagged_profile)
+
+
+def late_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean late-payment rate per income band and education."""
+    return insights.late_rate_by_segment(_model(spark, data_dir).flagged_profile)
+
+
+# Analyses of segments and products
+
+
+def education_gradient_within_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in default % as education rises, within each income band."""
+    return insights.education_gradient_within_income(_model(spark, data_dir).default_by_segment)
+
+
+def extreme_default_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riskiest and safest income-by-education segments."""
+    return insights.extreme_default_segments(_model(spark, data_dir).default_by_segment)
+
+
+def extreme_leverage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product-by-income cells with the highest and lowest mean leverage."""
+    return insights.extreme_leverage_segments(_model(spark, data_dir).portfolio_exposure)
+
+
+def product_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % by income band (rows) and contract type (columns)."""
+    return insights.product_risk_matrix(_model(spark, data_dir).applicants)
+
+
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure, book share and default % per contract type."""
+    return insights.exposure_concentration(_model(spark, data_dir).fct_applications)
+
+
+def default_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % per age band."""
+    return insights.default_by_age_band(_model(spark, data_dir).applicants)
+
+
+def default_by_region_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % and exposure per home-region rating."""
+    return insights.default_by_region_rating(_model(spark, data_dir).fct_applications)
+
+
+def default_by_employment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % of applicants marked not employed, employed or unknown."""
+    return insights.default_by_employment_status(_model(spark, data_dir).applicants_with_employment_status)
+
+
+# Analyses of payment and bureau records
+
+
+def delinquency_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, applicants and share per days-past-due bucket."""
+    return insights.delinquency_bucket_distribution(_model(spark, data_dir).fct_installments)
+
+
+def delinquency_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per income band and days-past-due bucket."""
+    m = _model(spark, data_dir)
+    return insights.delinquency_by_income_band(m.fct_installments, m.applicants)
+
+
+def worst_bucket_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % by each applicant's worst days-past-due bucket."""
+    m = _model(spark, data_dir)
+    return insights.worst_bucket_default_rate(m.fct_installments, m.fct_applications)
+
+
+def default_by_bureau_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % of applicants with no bureau record, never overdue, or overdue elsewhere."""
+    m = _model(spark, data_dir)
+    return insights.default_by_bureau_overdue(m.fct_applications, m.bureau_rollup)
+
+
+def bureau_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits, applicants and amounts per external credit status."""
+    return insights.bureau_status_summary(_model(spark, data_dir).fct_bureau_credits)
+
+
+def bureau_credit_type_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debt, overdue amounts and overdue share per external credit type."""
+    return insights.bureau_credit_type_exposure(_model(spark, data_dir).fct_bureau_credits)
+
+
+def split_payment_installments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled installments with more than one payment record."""
+    return history.split_payment_installments(_model(spark, data_dir).stg_installments)
+
+
+def repeated_payment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment records of modelled applicants that repeat all six record-key fields."""
+    return history.repeated_payment_keys(_model(spark, data_dir).scoped_installments)
+
+
+def prev_loan_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repayment behaviour per prior loan."""
+    return history.prev_loan_rollup(_model(spark, data_dir).stg_installments)

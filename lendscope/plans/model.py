@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.operators import core, history, marts, staging
+from lendscope.operators import core, history, insights, marts, staging
 from lendscope.sources.raw import RawTables
 
 
@@ -97,6 +98,11 @@ class CreditModel:
             self.applicants, self.bureau_rollup, self.installment_rollup, keep, history_flag
         )
 
+    @cached_property
+    def flagged_profile(self) -> DataFrame:
+        """Profile with segment, product and a paid-history flag, for slicing."""
+        return self.profile(keep=["contract_type", "income_band", "education"], history_flag=True)
+
     @cached_property
     def applicant_credit_profile(self) -> DataFrame:
         return self.profile().select(*history.PROFILE_COLUMNS)
@@ -116,3 +122,14 @@ class CreditModel:
     @cached_property
     def portfolio_kpis(self) -> DataFrame:
         return marts.portfolio_kpis(self.fct_applications)
+
+    # Analyses
+
+    @cached_property
+    def applicants_with_employment_status(self) -> DataFrame:
+        """Application view plus the raw employment status, in one pass over the raw rows."""
+        raw = self.raw.applications
+        status = insights.employment_status(F.col("DAYS_EMPLOYED")).alias("status")
+        return core.applicant_view(staging.stg_applications(raw, carry=[status])).select(
+            "application_id", "is_default", "credit_to_income_ratio", "status"
+        )

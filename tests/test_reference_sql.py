@@ -6,7 +6,12 @@ from compare import assert_same_rows, duckdb_rows
 from lendscope.operators.sql import available, reference_sql
 from lendscope.plans import jobs
 
-ORDERED = {"credit_history_risk", "default_by_segment", "portfolio_exposure"}
+# Reports whose row order is part of the result.
+ORDERED = {
+    "credit_history_risk", "default_by_segment", "portfolio_exposure", "default_by_age_band",
+    "risk_gradient_late_bands", "education_gradient_within_income", "measure_spread",
+    "extreme_default_segments", "extreme_leverage_segments", "exposure_concentration",
+}
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
