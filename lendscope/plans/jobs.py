@@ -8,8 +8,9 @@ of its report, so callers choose the action: show, write or collect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.operators import core, history, insights, marts, staging
+from lendscope.operators import core, history, insights, marts, profiling, quality, staging
 from lendscope.plans.model import CreditModel
 
 
@@ -233,3 +234,167 @@ def repeated_payment_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def prev_loan_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repayment behaviour per prior loan."""
     return history.prev_loan_rollup(_model(spark, data_dir).stg_installments)
+
+
+# Data quality
+
+
+# Columns each check covers, as (relation, column) in report order.
+UNIQUE_COLUMNS = [
+    ("application_train", "SK_ID_CURR"), ("bureau", "SK_ID_BUREAU"), ("stg_applications", "application_id"),
+    ("stg_bureau", "bureau_credit_id"), ("dim_applicants", "application_id"), ("fct_applications", "application_id"),
+    ("fct_bureau_credits", "bureau_credit_id"),
+]
+NOT_NULL_COLUMNS = [
+    ("application_train", "SK_ID_CURR"), ("bureau", "SK_ID_BUREAU"), ("stg_applications", "application_id"),
+    ("stg_applications", "is_default"), ("stg_bureau", "bureau_credit_id"), ("stg_bureau", "application_id"),
+    ("stg_installments", "application_id"), ("dim_applicants", "application_id"), ("dim_applicants", "income_band"),
+    ("fct_applications", "application_id"), ("fct_applications", "is_default"),
+    ("fct_bureau_credits", "bureau_credit_id"), ("fct_bureau_credits", "application_id"),
+    ("fct_installments", "application_id"), ("credit_history_risk", "late_payment_band"),
+]
+ACCEPTED_VALUES = [
+    ("stg_applications", "is_default", quality.OUTCOME_VALUES),
+    ("fct_applications", "is_default", quality.OUTCOME_VALUES),
+    ("stg_applications", "gender", quality.GENDER_VALUES),
+    ("stg_bureau", "credit_status", quality.CREDIT_STATUS_VALUES),
+    ("dim_applicants", "age_band", quality.AGE_BAND_VALUES),
+    ("fct_installments", "delinquency_bucket", quality.DELINQUENCY_BUCKET_VALUES),
+]
+MART_GRAINS = [
+    ("default_by_segment", ["income_band", "education"]),
+    ("portfolio_exposure", ["contract_type", "income_band"]),
+    ("credit_history_risk", ["late_payment_band"]),
+]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of every column the build declares unique."""
+    rel = _model(spark, data_dir).relations()
+    return _union(
+        [
+            quality.check_unique(rel[r], c).select(
+                F.lit(r).alias("relation"), F.lit(c).alias("column_name"),
+                F.col("key_value").cast("long").alias("key_value"), "n_records",
+            )
+            for r, c in UNIQUE_COLUMNS
+        ]
+    )
+
+
+def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of every column the build declares never null (one scan per relation)."""
+    rel = _model(spark, data_dir).relations()
+    by_relation: dict[str, list[str]] = {}
+    for r, c in NOT_NULL_COLUMNS:
+        by_relation.setdefault(r, []).append(c)
+    parts = [
+        quality.null_counts(rel[r], cols).select(F.lit(r).alias("relation"), "column_name", "null_rows")
+        for r, cols in by_relation.items()
+    ]
+    return _union(parts).withColumn("passed", F.col("null_rows") == 0)
+
+
+def accepted_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the declared domains of outcome, gender, credit status and bands."""
+    rel = _model(spark, data_dir).relations()
+    return _union(
+        [
+            quality.check_accepted_values(rel[r], c, values).select(
+                F.lit(r).alias("relation"), F.lit(c).alias("column_name"), "bad_value", "n_records"
+            )
+            for r, c, values in ACCEPTED_VALUES
+        ]
+    )
+
+
+def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose applicant id has no parent, in raw child tables and in the facts."""
+    m = _model(spark, data_dir)
+    rel = m.relations()
+    rel["installments_payments"] = m.raw.payments
+    checks = [
+        ("bureau", "SK_ID_CURR", "application_train", "SK_ID_CURR"),
+        ("installments_payments", "SK_ID_CURR", "application_train", "SK_ID_CURR"),
+        ("fct_applications", "application_id", "dim_applicants", "application_id"),
+        ("fct_bureau_credits", "application_id", "dim_applicants", "application_id"),
+        ("fct_installments", "application_id", "dim_applicants", "application_id"),
+    ]
+    return _union(
+        [
+            quality.orphan_count(rel[child], col, rel[parent], field).select(
+                F.lit(child).alias("relation"), F.lit(col).alias("column_name"),
+                F.lit(f"{parent}.{field}").alias("parent"), "orphan_rows",
+                (F.col("orphan_rows") == 0).alias("passed"),
+            )
+            for child, col, parent, field in checks
+        ]
+    )
+
+
+def credit_to_income_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications with a negative credit-to-income ratio (null ratios pass)."""
+    fct = _model(spark, data_dir).fct_applications
+    return quality.check_range(fct, "credit_to_income_ratio", min_value=0).select(
+        "application_id", "credit_amount", "income_total", "credit_to_income_ratio"
+    )
+
+
+def mart_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each presentation mart has one row per grain value."""
+    rel = _model(spark, data_dir).relations()
+    return _union(
+        [
+            quality.check_unique_combination(rel[r], cols)
+            .agg(F.count(F.lit(1)).alias("repeated_groups"))
+            .select(F.lit(r).alias("relation"), F.lit(", ".join(cols)).alias("grain"), "repeated_groups")
+            for r, cols in MART_GRAINS
+        ]
+    ).withColumn("passed", F.col("repeated_groups") == 0)
+
+
+def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build's 35 declared data tests with their failure counts."""
+    return quality.run_data_tests(_model(spark, data_dir).relations())
+
+
+def raw_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values that lenient staging conversions turn into nulls, per column."""
+    raw = _model(spark, data_dir).raw
+    return profiling.raw_value_losses(
+        {"application_train": raw.applications, "bureau": raw.bureau, "installments_payments": raw.payments}
+    )
+
+
+def orphan_applicant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant ids in child tables but not among labelled applications."""
+    raw = _model(spark, data_dir).raw
+    return profiling.orphan_applicant_ids(raw.applications, raw.held_out, raw.bureau, raw.payments)
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance, sentinel share, unknown gender and orphan rows of the raw sources."""
+    raw = _model(spark, data_dir).raw
+    return profiling.source_profile(raw.applications, raw.bureau, raw.payments)
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application and default totals from the raw table through the three marts."""
+    m = _model(spark, data_dir)
+    return profiling.reconcile_layers(
+        [
+            profiling.layer_totals("application_train", m.raw.applications, "SK_ID_CURR", "TARGET", summed=False),
+            profiling.layer_totals("stg_applications", m.stg_applications, "application_id", "is_default", summed=False),
+            profiling.layer_totals("fct_applications", m.fct_applications, "application_id", "is_default", summed=False),
+            profiling.layer_totals("default_by_segment", m.default_by_segment, "applications", "defaults", summed=True),
+            profiling.layer_totals("portfolio_exposure", m.portfolio_exposure, "loans", None, summed=True),
+            profiling.layer_totals("credit_history_risk", m.credit_history_risk, "applicants", "defaults", summed=True),
+        ]
+    )

@@ -133,3 +133,23 @@ class CreditModel:
         return core.applicant_view(staging.stg_applications(raw, carry=[status])).select(
             "application_id", "is_default", "credit_to_income_ratio", "status"
         )
+
+    # All published relations by name, plus the two raw tables with declared keys.
+
+    def relations(self) -> dict[str, DataFrame]:
+        return {
+            "application_train": self.raw.applications,
+            "bureau": self.raw.bureau,
+            "stg_applications": self.stg_applications,
+            "stg_bureau": self.stg_bureau,
+            "stg_installments": self.stg_installments,
+            "bureau_rollup": self.bureau_rollup,
+            "installment_rollup": self.installment_rollup,
+            "dim_applicants": self.dim_applicants,
+            "fct_applications": self.fct_applications,
+            "fct_bureau_credits": self.fct_bureau_credits,
+            "fct_installments": self.fct_installments,
+            "default_by_segment": self.default_by_segment,
+            "portfolio_exposure": self.portfolio_exposure,
+            "credit_history_risk": self.credit_history_risk,
+        }

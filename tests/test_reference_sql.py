@@ -10,7 +10,8 @@ from lendscope.plans import jobs
 ORDERED = {
     "credit_history_risk", "default_by_segment", "portfolio_exposure", "default_by_age_band",
     "risk_gradient_late_bands", "education_gradient_within_income", "measure_spread",
-    "extreme_default_segments", "extreme_leverage_segments", "exposure_concentration",
+    "extreme_default_segments", "extreme_leverage_segments", "exposure_concentration", "null_key_check",
+    "orphan_reference_check", "mart_grain_check", "raw_value_losses", "reconcile_layers",
 }
 
 
