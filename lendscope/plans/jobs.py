@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import core, history, insights, marts, profiling, quality, staging
+from lendscope.plans import build
 from lendscope.plans.model import CreditModel
+from lendscope.session import work_location
 
 
 def _model(spark: SparkSession, data_dir: str) -> CreditModel:
@@ -398,3 +400,28 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
             profiling.layer_totals("credit_history_risk", m.credit_history_risk, "applicants", "defaults", summed=True),
         ]
     )
+
+
+# Build and export
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish all twelve relations under the shared checkpoint folder; rows per relation.
+
+    The data-test report is computed too; its failures never change a
+    relation's rows.
+    """
+    target = work_location(spark, "marts")
+    report, tests = build.build_marts(spark, data_dir, target, namespace="credit_marts")
+    if tests is not None:
+        tests.write.mode("overwrite").parquet(f"{target}/_data_tests")
+    return report
+
+
+def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three presentation marts to one CSV file each under the shared checkpoint folder."""
+    m = _model(spark, data_dir)
+    target = work_location(spark, "export")
+    tables = {"default_by_segment": m.default_by_segment, "portfolio_exposure": m.portfolio_exposure,
+              "credit_history_risk": m.credit_history_risk}
+    return build.export_marts_csv(spark, tables, target)
