@@ -14,6 +14,7 @@ from lendscope.operators import core, history, insights, marts, profiling, quali
 from lendscope.plans import build
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
+from lendscope.streaming import rollups
 
 
 def _model(spark: SparkSession, data_dir: str) -> CreditModel:
@@ -425,3 +426,31 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"default_by_segment": m.default_by_segment, "portfolio_exposure": m.portfolio_exposure,
               "credit_history_risk": m.credit_history_risk}
     return build.export_marts_csv(spark, tables, target)
+
+
+# Streaming
+
+
+def streaming_installment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the payment records of ``data_dir`` into a stored per-applicant rollup; return it."""
+    run = work_location(spark, "stream-installments")
+    payments = rollups.raw_stream(spark, data_dir, "installments_payments")
+    rollups.start_installment_rollup(payments, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return rollups.finish_installment_rollup(rollups.read_rollup(spark, f"{run}/table"))
+
+
+def streaming_bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the bureau records of ``data_dir`` into a stored per-applicant rollup; return it."""
+    run = work_location(spark, "stream-bureau")
+    bureau = rollups.raw_stream(spark, data_dir, "bureau")
+    rollups.start_bureau_rollup(bureau, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return rollups.finish_bureau_rollup(rollups.read_rollup(spark, f"{run}/table"))
+
+
+def streaming_delinquency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream payment records and keep record counts per days-past-due bucket for modelled applicants."""
+    run = work_location(spark, "stream-delinquency")
+    payments = rollups.raw_stream(spark, data_dir, "installments_payments")
+    keys = _model(spark, data_dir).applicant_keys
+    rollups.start_delinquency_counts(payments, keys, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/table")

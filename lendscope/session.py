@@ -54,18 +54,20 @@ def create_session(
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current:
+            # Spark keeps checkpoints in a per-application subfolder; use its parent.
+            return current.rstrip("/").rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs that write data need a shared folder for it"
             )
         # A single-machine session has no shared storage to name; use a fresh local folder.
         root = tempfile.mkdtemp(prefix="lendscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
