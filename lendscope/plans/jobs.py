@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import core, history, insights, marts, profiling, quality, staging
+from lendscope.operators import approx, core, history, insights, marts, profiling, quality, scoring, staging
 from lendscope.plans import build
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
@@ -454,3 +454,43 @@ def streaming_delinquency_counts(spark: SparkSession, data_dir: str) -> DataFram
     keys = _model(spark, data_dir).applicant_keys
     rollups.start_delinquency_counts(payments, keys, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/table")
+
+
+# Approximate summaries
+
+
+def approx_credit_to_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate leverage quantiles per income band."""
+    return approx.approx_credit_to_income_quantiles(_model(spark, data_dir).applicants)
+
+
+def approx_days_late_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate days-late quantiles of late payments per contract type."""
+    m = _model(spark, data_dir)
+    return approx.approx_days_late_quantiles(m.fct_installments, m.fct_applications)
+
+
+def approx_distinct_applicants_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and approximate distinct applicants per days-past-due bucket."""
+    return approx.approx_distinct_applicants_by_bucket(_model(spark, data_dir).fct_installments)
+
+
+# Default model
+
+
+def _features(m: CreditModel, applicants: DataFrame) -> DataFrame:
+    return scoring.model_features(applicants, m.bureau_rollup, m.installment_rollup)
+
+
+def default_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the default model on labelled applications; report AUC on held-back rows."""
+    m = _model(spark, data_dir)
+    return scoring.evaluate_default_model(spark, _features(m, m.applicants))
+
+
+def default_scoring_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability of each held-out application, from a model fit on all labelled rows."""
+    m = _model(spark, data_dir)
+    model = scoring.train_default_model(_features(m, m.applicants))
+    held_out = core.applicant_view(staging.stg_applications(m.raw.held_out, labelled=False))
+    return scoring.score_applications(model, _features(m, held_out))
