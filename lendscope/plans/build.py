@@ -116,7 +116,9 @@ def build_marts(
     tests = None
     if run_tests:
         relations = {"application_train": raw.applications, "bureau": raw.bureau, **published}
-        tests = quality.run_data_tests(relations)
+        # The test report is 35 counts; run it now, while the published files are current.
+        result = quality.run_data_tests(relations)
+        tests = spark.createDataFrame(result.collect(), result.schema)
     return report, tests
 
 
