@@ -186,17 +186,58 @@ def _failures(test: DataTest, relations: dict[str, DataFrame]) -> DataFrame:
     return failing.agg(row_count().alias("failures"))
 
 
+ROW_CHECKS = {"not_null", "accepted_values", "range_min_0"}
+
+
+def _row_check_counts(df: DataFrame, tests: Sequence[DataTest]) -> list[Column]:
+    """Failure counts of row-level tests on one relation, as aggregates over one scan."""
+    out = []
+    for i, test in enumerate(tests):
+        col = F.col(test.columns[0])
+        if test.kind == "not_null":
+            failures = count_where(col.isNull())
+        elif test.kind == "range_min_0":
+            failures = count_where(col < 0)
+        else:
+            # One failure per distinct value outside the domain, as the grouped check reports.
+            failures = F.count_distinct(F.when(col.isNotNull() & ~col.isin(*test.values), col))
+        out.append(failures.alias(f"_t{i}"))
+    return out
+
+
 def run_data_tests(relations: dict[str, DataFrame], tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """One row per test: relation, test kind, columns, failures and whether it passed.
 
-    Each test is one aggregate, grouped or anti-join query; their one-row
-    results are unioned into one small DataFrame, so a single action runs the
-    whole suite. Run it over published tables so relations are not recomputed.
+    Row-level tests (not null, accepted values, range) of one relation share
+    a single aggregation pass over it; uniqueness, grain and relationship tests
+    each run one grouped or anti-join query. The one-row results are unioned,
+    so a single action runs the whole suite. Run it over published tables so
+    relations are not recomputed.
     """
+    order = {id(t): i for i, t in enumerate(tests)}
     parts = []
+    by_relation: dict[str, list[DataTest]] = {}
+    for test in tests:
+        if test.kind in ROW_CHECKS:
+            by_relation.setdefault(test.relation, []).append(test)
+    for relation, row_tests in by_relation.items():
+        counts = relations[relation].agg(*_row_check_counts(relations[relation], row_tests))
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(order[id(t)]).alias("_pos"), F.lit(t.relation).alias("relation"), F.lit(t.kind).alias("test"),
+                    F.lit(", ".join(t.columns)).alias("columns"), F.col(f"_t{i}").cast("long").alias("failures"),
+                )
+                for i, t in enumerate(row_tests)
+            ]
+        )
+        parts.append(counts.select(F.explode(rows).alias("r")).select("r.*"))
     for test in tests:
+        if test.kind in ROW_CHECKS:
+            continue
         parts.append(
             _failures(test, relations).select(
+                F.lit(order[id(test)]).alias("_pos"),
                 F.lit(test.relation).alias("relation"),
                 F.lit(test.kind).alias("test"),
                 F.lit(", ".join(test.columns)).alias("columns"),
@@ -206,4 +247,4 @@ def run_data_tests(relations: dict[str, DataFrame], tests: Sequence[DataTest] =
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result.withColumn("passed", F.col("failures") == 0)
+    return result.orderBy("_pos").drop("_pos").withColumn("passed", F.col("failures") == 0)
