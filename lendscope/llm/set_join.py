@@ -7,11 +7,12 @@ member. Similar sets have similar answers, so each is used to derive the other's
 1. Every class is compared with one leader per round, a class that shares its lists. If the
    two are similar, the class follows the leader and leaves the lists to it. A list of a
    thousand near copies so shrinks to a few entries.
-2. Leaders that share enough lists are compared. Lists are read in blocks of set size, and
-   blocks too small or too large for a set are skipped.
+2. Leaders that share enough lists are compared. All sets list their shingles in one order, so
+   the place of a shared entry in a set limits how much the set can share.
+   Lists are read in blocks of set size, and blocks and entries beyond that limit are skipped.
 3. The overlap of two leaders and the few shingles by which followers differ from them bound
-   the overlap of any two followers. Only pairs that can still be similar, and that no chain
-   of links joins yet, are compared themselves.
+   the overlap of any two followers. Only pairs that can still be similar, that meet in the
+   lists, and that no chain of links joins yet are compared themselves.
 
 No link between different groups is lost, and no group is expanded into its pairs.
 """
@@ -113,8 +114,13 @@ def _sets(rows: DataFrame, length: int, percent: int, shared: int) -> DataFrame:
     return stored(rows.mapInArrow(per_batch(work), "id long, n long, mark_1 long, mark_2 long, lists binary"), "shingle_sets")
 
 
-def _entries(classes: DataFrame) -> DataFrame:
-    """List entries of all classes: ``token``, ``class`` and ``n``, without lists that have one entry."""
+def _entries(classes: DataFrame, percent: int) -> DataFrame:
+    """List entries of all classes, without lists that have one entry: ``token``, ``class``, ``n`` and ``room``.
+
+    ``room`` is the most that the set can share with another in the same list: its size without the
+    earlier shingles that are listed for it alone. A set that has one of those too, and this one, would
+    be listed under both, as all sets keep the same order. Entries without enough room are left out.
+    """
 
     def tokens(batch: pa.RecordBatch) -> pa.RecordBatch:
         return counted(np.frombuffer(b"".join(batch.column("lists").to_pylist()), np.uint64))
@@ -127,10 +133,16 @@ def _entries(classes: DataFrame) -> DataFrame:
         token = np.frombuffer(b"".join(lists), np.uint64)
         owner = np.repeat(np.arange(len(lists)), [len(x) // 8 for x in lists])
         listed = passes(shared.value, token)
-        owner = pa.array(owner[listed])
-        return pa.RecordBatch.from_arrays([pa.array(token[listed].view(np.int64)), batch.column("class").take(owner), batch.column("n").take(owner)], names=["token", "class", "n"])
+        size = batch.column("n").to_numpy()
+        alone = np.append(0, np.cumsum(~listed))
+        first = np.searchsorted(owner, np.arange(len(size)))
+        room = size[owner] - (alone[:-1] - alone[first][owner])
+        listed &= 100 * room >= percent * size[owner]
+        owner = owner[listed]
+        columns = [pa.array(token[listed].view(np.int64)), batch.column("class").take(pa.array(owner)), pa.array(size[owner]), pa.array(room[listed])]
+        return pa.RecordBatch.from_arrays(columns, names=["token", "class", "n", "room"])
 
-    return stored(classes.select("class", "n", "lists").mapInArrow(per_batch(expand), "token long, class long, n long"), "shingle_lists")
+    return stored(classes.select("class", "n", "lists").mapInArrow(per_batch(expand), "token long, class long, n long, room long"), "shingle_lists")
 
 
 def _candidate_texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -200,11 +212,11 @@ def link_sets(
     sets = _sets(rows, shingle_words, percent, shared)
     mark = ["mark_1", "mark_2", "n"]
     classes = sets.where("n > 0 and id is not null").groupBy(*mark).agg(F.min("id").alias("class"), F.any_value("lists").alias("lists"))
-    entries = _entries(classes)
+    entries = _entries(classes, percent)
     texts = _candidate_texts(rows, entries)
 
     links, followers = None, None
-    current = entries.select("token", "class", F.col("n").alias("least"), F.col("n").alias("most"))
+    current = entries.select("token", "class", F.col("n").alias("least"), F.col("n").alias("most"), "room")
     for turn in range(rounds):
         order = F.struct(F.xxhash64("class", F.lit(turn)) if turn else F.lit(0), F.col("class"))
         leads = current.groupBy(F.col("token").alias("at")).agg(F.min(order)["class"].alias("lead"))
@@ -218,16 +230,18 @@ def link_sets(
         followers = gone if followers is None else followers.unionByName(gone)
         placed = current.join(gone.select("a", "b"), F.col("class") == F.col("a"), "left")
         current = stored(
-            placed.groupBy("token", F.coalesce("b", "class").alias("class")).agg(F.min("least").alias("least"), F.max("most").alias("most")),
+            placed.groupBy("token", F.coalesce("b", "class").alias("class")).agg(F.min("least").alias("least"), F.max("most").alias("most"), F.max("room").alias("room")),
             "leader_lists",
         )
 
     # Sizes within one block differ by less than the similarity allows, so a set needs its own block and those up to its followers' reach.
     block = lambda size: F.floor(F.log(size.cast("double")) / math.log(100 / percent) + 1e-9) if percent < 100 else size
     blocks = current.withColumn("block", F.explode(F.sequence(block(F.col("least")), block(F.col("most")))))
-    near = blocks.select("token", F.col("class").alias("a"), F.col("least").alias("least_a"), F.col("most").alias("most_a"), F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"))
-    far = blocks.select("token", F.col("class").alias("b"), F.col("least").alias("least_b"), F.col("most").alias("most_b"), "block")
+    sizes = ("least", "most", "room")
+    near = blocks.select("token", F.col("class").alias("a"), *(F.col(c).alias(f"{c}_a") for c in sizes), F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"))
+    far = blocks.select("token", F.col("class").alias("b"), *(F.col(c).alias(f"{c}_b") for c in sizes), "block")
     reach = (F.col("a") < F.col("b")) & (100 * F.col("most_a") >= percent * F.col("least_b")) & (100 * F.col("most_b") >= percent * F.col("least_a"))
+    reach &= (100 + percent) * F.least("room_a", "room_b") >= percent * (F.col("least_a") + F.col("least_b"))
     pairs = near.join(far, ["token", "block"]).where(reach).groupBy("a", "b").agg(F.count_distinct("token").alias("lists")).where(F.col("lists") >= shared)
     leaders = stored(_overlaps(pairs.select("a", "b"), texts, shingle_words), "leader_pairs")
     links = links.unionByName(leaders.where(similar).select("a", "b")) if links is not None else leaders.where(similar).select("a", "b")
@@ -245,12 +259,31 @@ def link_sets(
             .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
             .select("a", "b", "common")
         )
-        # Sets of the followers share what their leaders share, and at most all by which they differ from them.
+        # Followers share what their leaders share, and at most all by which they differ from them. A whole group is ruled out first.
+        groups = members.groupBy("lead").agg(F.min("size").alias("size"), F.max("own").alias("own"))
+        can_share = lambda a, b: (100 + percent) * (F.col("common") + F.col(f"own_{a}") + F.col(f"own_{b}")) >= percent * (F.col(f"size_{a}") + F.col(f"size_{b}"))
+        open_groups = stored(
+            apart.join(groups.toDF("a", "size_all_a", "own_all_a"), "a")
+            .join(groups.toDF("b", "size_all_b", "own_all_b"), "b")
+            .where(can_share("all_a", "all_b"))
+            .select("a", "b", "common"),
+            "open_groups",
+        )
+        # Members of such groups are only compared if they meet in the lists themselves, with room enough.
+        leads = open_groups.select(F.explode(F.array("a", "b")).alias("lead")).distinct()
+        listed = entries.select("token", F.col("class").alias("member"), "room").join(members.join(leads, "lead"), "member")
+        listed = listed.select("token", "lead", "member", "size", "own", "room")
+        first, second = (listed.toDF("token", side, *(f"{c}_{side}" for c in ("member", "size", "own", "room"))) for side in "ab")
+        fits = (F.col("a") < F.col("b")) & ((100 + percent) * F.least("room_a", "room_b") >= percent * (F.col("size_a") + F.col("size_b")))
         open_pairs = (
-            apart.join(members.toDF("a", "member_a", "size_a", "own_a"), "a")
-            .join(members.toDF("b", "member_b", "size_b", "own_b"), "b")
-            .where((100 + percent) * (F.col("common") + F.col("own_a") + F.col("own_b")) >= percent * (F.col("size_a") + F.col("size_b")))
-            .where("(member_a <> a or member_b <> b) and 100 * least(size_a, size_b) >= {0} * greatest(size_a, size_b)".format(percent))
+            first.join(second, "token")
+            .where(fits)
+            .groupBy("a", "b", *(f"{c}_{side}" for side in "ab" for c in ("member", "size", "own")))
+            .agg(F.count("*").alias("lists"))
+            .where(F.col("lists") >= shared)
+            .join(open_groups, ["a", "b"])
+            .where(can_share("a", "b"))
+            .where("member_a <> a or member_b <> b")
             .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
             .distinct()
         )
