@@ -58,3 +58,10 @@ def counted(values: np.ndarray) -> pa.RecordBatch:
     """Distinct values of an array with their counts, as rows for :func:`repeated_filter`."""
     distinct, n = np.unique(values, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], names=["value", "n"])
+
+
+def bits_set(found: np.ndarray) -> int:
+    """About how many different values were put into a filter."""
+    size = len(found) * 8
+    free = max(1, size - int(np.bitwise_count(found).sum(dtype=np.int64)))
+    return round(-size * np.log(free / size))

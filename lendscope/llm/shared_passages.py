@@ -17,23 +17,23 @@ them all to one shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.filters import counted, passes, repeated_filter
+from lendscope.llm.filters import bits_set, counted, passes, repeated_filter
 from lendscope.llm.fm_index import Index
 from lendscope.llm.stored import per_batch, stored
-from lendscope.llm.words import Texts, Words, run_hashes, texts_of, within_text, words_of
+from lendscope.llm.words import Texts, Words, prefix_sums, run_hashes, span_hashes, texts_of, within_text, words_of
 
-#: Words of an anchor, as a share of the window: longer ones repeat by chance less often, shorter ones make longer segments.
-ANCHOR_SHARE = 0.5
+#: Words of an anchor, as a share of the window: longer ones repeat by chance less often, shorter ones make fewer and longer segments.
+ANCHOR_SHARE = 0.2
 
-#: Bytes of segments that one shard indexes.
-SHARD_BYTES = 8_000_000
+#: Different repeated windows that one shard indexes.
+SHARD_WINDOWS = 400_000
 
 
 def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ def _repeated_in_shard(length: int):
 
 
 def remove_shared_passages(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = 50, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = 50, shard_windows: int = SHARD_WINDOWS
 ) -> DataFrame:
     """Remove all words in windows of ``window_words`` words that stand anywhere else too, the same text included.
 
@@ -121,34 +121,39 @@ def remove_shared_passages(
         first = first[passes(anchors.value, anchor)]
         return counted(run_hashes(words.hashes, window_words)[first] if len(first) else np.zeros(0, np.uint64))
 
-    windows = context.broadcast(repeated_filter(rows.select("text").mapInArrow(per_batch(scan(count_windows)), "value long, n long")))
+    repeated_windows = repeated_filter(rows.select("text").mapInArrow(per_batch(scan(count_windows)), "value long, n long"))
+    windows = context.broadcast(repeated_windows)
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owners, firsts, anchor, segments = [], [], [], []
+    def cut(batch: pa.RecordBatch, with_text: bool) -> pa.RecordBatch:
+        owners, columns, segments = [], [], []
         for texts in texts_of(batch.column("text")):
-            words = words_of(texts)
-            begin, end, hashes = _segments(words, window_words, anchors.value, windows.value)
+            sums = prefix_sums(texts.data)
+            words = words_of(texts, sums=sums)
+            begin, end, anchor = _segments(words, window_words, anchors.value, windows.value)
+            start, stop = words.starts[begin], words.ends[end - 1]
+            if with_text:
+                data = texts.data.tobytes()
+                segments += [data[a:b] for a, b in zip(start, stop, strict=True)]
             owner = np.searchsorted(words.offsets, begin, "right") - 1
             owners.append(owner + texts.first)
-            firsts.append(begin - words.offsets[owner])
-            anchor.append(hashes.view(np.int64))
-            data = texts.data.tobytes()
-            segments += [data[a:b] for a, b in zip(words.starts[begin], words.ends[end - 1], strict=True)]
+            columns.append([anchor.view(np.int64), span_hashes(sums, start, stop).view(np.int64), begin - words.offsets[owner]])
+        anchor, key, first = (pa.array(np.concatenate(x)) for x in zip(*columns, strict=True))
+        if with_text:
+            return pa.RecordBatch.from_arrays([anchor, key, pa.array(segments, pa.binary())], names=["anchor", "key", "segment"])
         owner = pa.array(np.concatenate(owners))
-        columns = [batch.column("id").take(owner), batch.column("text_key").take(owner), pa.array(np.concatenate(firsts)), pa.array(np.concatenate(anchor)), pa.array(segments, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "first", "anchor", "segment"])
+        return pa.RecordBatch.from_arrays([anchor, key, first, batch.column("id").take(owner), batch.column("text_key").take(owner)], names=["anchor", "key", "first", "id", "text_key"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     keyed = rows.withColumn("text_key", F.xxhash64("text"))
-    segments = keyed.mapInArrow(per_batch(cut), f"id {id_type}, text_key long, first long, anchor long, segment binary")
-    segments = stored(segments.withColumn("key", F.xxhash64("segment")), "segments")
+    # Texts are cut twice: the shards need the words of each different segment once, the documents only its key.
+    segments = rows.select("text").mapInArrow(per_batch(partial(cut, with_text=True)), "anchor long, key long, segment binary")
+    places = keyed.mapInArrow(per_batch(partial(cut, with_text=False)), f"anchor long, key long, first long, id {id_type}, text_key long")
     distinct = segments.groupBy("anchor", "key", "segment").agg(F.count("*").alias("copies"))
-    total = distinct.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
-    shards = distinct.repartition(max(8, -(-total // shard_bytes)), "anchor")
+    shards = distinct.repartition(max(8, -(-bits_set(repeated_windows) // shard_windows)), "anchor")
     repeated = stored(shards.mapInArrow(_repeated_in_shard(window_words), "anchor long, key long, marks binary"), "repeated_segments")
 
     spans = (
-        segments.drop("segment").join(repeated, ["anchor", "key"])
+        places.join(repeated, ["anchor", "key"])
         .groupBy(F.col("id").alias("of_id"), F.col("text_key").alias("of_text"))
         .agg(F.collect_set(F.struct("first", "marks")).alias("spans"))
     )
