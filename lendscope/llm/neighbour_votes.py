@@ -84,7 +84,9 @@ class Votes:
             cosines = self.place(rows[i : i + 512]) @ self.vectors.T
             nearest = np.argpartition(cosines, -k, axis=1)[:, -k:]
             weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3) ** self.power
-            scores[i : i + 512] = (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+            weights = weights.astype(np.float64)
+            # Products in single precision differ in their last digits by the size of a batch.
+            scores[i : i + 512] = np.round((weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1), 5)
         return scores
 
 

@@ -95,9 +95,9 @@ def _repeated_lines(texts: Texts, words: Words, sums: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(texts.data == 0x0A)
     starts = np.unique(np.concatenate([texts.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(texts.data)]
-    stops = np.append(starts[1:], len(texts.data))
+    stops = np.append(starts, len(texts.data))[1:]
     # The line feed itself isn't part of the line; a text's last line has none.
-    stops = stops - ((texts.data[stops - 1] == 0x0A) if len(stops) else 0)
+    stops = stops - (texts.data[stops - 1] == 0x0A)
     with_word = np.searchsorted(words.starts, stops) > np.searchsorted(words.starts, starts)
     starts, stops = starts[with_word], stops[with_word]
     text = np.searchsorted(texts.offsets, starts, "right") - 1

@@ -107,8 +107,8 @@ def remove_shared_passages(
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     context = documents.sparkSession.sparkContext
 
-    def scan(work) -> DataFrame:
-        return lambda batch: pa.Table.from_batches([work(x, words_of(x)) for x in texts_of(batch.column("text"))]).combine_chunks().to_batches()[0]
+    def scan(work):
+        return lambda batch: pa.concat_batches([work(x, words_of(x)) for x in texts_of(batch.column("text"))])
 
     def count_anchors(_: Texts, words: Words) -> pa.RecordBatch:
         _, place, anchor = _anchors(words, window_words)

@@ -114,7 +114,10 @@ def link_vectors(
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (first := next(batches, None)) is None else pa.Table.from_batches([first, *batches])
+        parts = list(batches)
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
         sizes = np.diff(table["vector"].combine_chunks().offsets.to_numpy())
         ids, copies = table["class"].to_numpy(), table["copies"].to_numpy()
         for size in np.unique(sizes):
