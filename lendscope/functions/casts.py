@@ -39,16 +39,16 @@ def _is_fractional(dtype: T.DataType) -> bool:
 
 
 def strict_int(col: Column, dtype: T.DataType) -> Column:
-    """Cast to a long; an unreadable value fails the query (ANSI cast).
+    """Cast to a long; a value that is no whole number fails the query, whatever the ANSI setting.
 
-    Fractional input is rounded half away from zero first, so ``-1180.0`` and
-    ``"7.0"`` are accepted and ``2.5`` becomes 3.
+    ``-1180.0`` and ``"7.0"`` are accepted; ``2.5`` and ``"abc"`` are not, because a
+    rounded or dropped id would move a record to another applicant or to none.
     """
     if _is_integral(dtype):
         return col.cast("long")
-    if _is_fractional(dtype):
-        return F.round(col, 0).cast("long")
-    return F.round(col.cast(_WIDE), 0).cast("long")
+    number = col.try_cast(_WIDE)
+    refused = F.raise_error(F.concat(F.lit("not a whole number: "), col.cast("string"))).cast("long")
+    return F.when(col.isNull(), F.lit(None).cast("long")).when(number == F.floor(number), number.cast("long")).otherwise(refused)
 
 
 def lenient_int(col: Column, dtype: T.DataType) -> Column:

@@ -1,9 +1,9 @@
 """Approximate quantiles and distinct counts over large facts.
 
-All three reports use mergeable sketches with a partial phase, so each task
-summarises its own rows and only small sketches are shuffled:
+Each task summarises its own rows, and only sketches or counts are shuffled:
 
-* quantiles use Spark's ``percentile_approx`` with accuracy 10,000 (rank error
+* days-late quantiles come from exact counts per day;
+* leverage quantiles use Spark's ``percentile_approx`` with accuracy 10,000 (rank error
   at most 1/10,000 of the group size, returning actual values of the column);
 * distinct applicants use the Apache DataSketches HLL sketch with
   ``lg_config_k`` 21. It keeps exact coupon lists for small groups (so counts
@@ -13,7 +13,7 @@ summarises its own rows and only small sketches are shuffled:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.bands import DELINQUENCY_SEVERITY, rank_of
@@ -36,30 +36,33 @@ def approx_credit_to_income_quantiles(applicants: DataFrame) -> DataFrame:
     )
 
 
-def approx_days_late_quantiles(fct_inst: DataFrame, applications: DataFrame) -> DataFrame:
+def approx_days_late_quantiles(stg_inst: DataFrame, applications: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of days late among late payments, per contract type.
 
     Late records are first counted per (applicant, days late), at most a few
     hundred rows per applicant however many records it owns, and only those
-    rows are joined to the applications for the contract type. Each joined row
-    is then expanded back to its record count inside its task, so the sketch
-    sees every record and the join never meets a hot applicant's raw rows.
+    rows are joined to the applications for the contract type. Counts are then
+    added up per contract type and day; a quantile is the first day at which the
+    running total reaches its share of the records.
     """
     late = (
-        fct_inst.where(F.col("days_late") > 0)
+        stg_inst.where(F.col("days_late") > 0)
         .groupBy("application_id", "days_late")
         .agg(row_count().alias("_records"))
     )
     typed = late.join(applications.select("application_id", "contract_type"), "application_id", "inner")
-    expanded = typed.select("contract_type", "_records", F.explode(F.array_repeat(F.col("days_late"), F.col("_records").cast("int"))).alias("days_late"))
-    q = F.percentile_approx(F.col("days_late"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    per_day = typed.groupBy("contract_type", "days_late").agg(F.sum("_records").alias("_records"))
+    group = Window.partitionBy("contract_type")
+    running = per_day.select(
+        "contract_type",
+        "days_late",
+        F.sum("_records").over(group).alias("_all"),
+        F.sum("_records").over(group.orderBy("days_late").rowsBetween(Window.unboundedPreceding, 0)).alias("_up_to"),
+    )
+    reached = {name: F.min(F.when(F.col("_up_to") >= F.col("_all") * share, F.col("days_late"))) for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))}
     return (
-        expanded.groupBy("contract_type")
-        .agg(row_count().alias("late_records"), q.alias("q"))
-        .select(
-            "contract_type", "late_records",
-            *[F.col("q")[i].cast("long").alias(name) for i, name in enumerate(["p50", "p90", "p99"])],
-        )
+        running.groupBy("contract_type")
+        .agg(F.max("_all").alias("late_records"), *[day.cast("long").alias(name) for name, day in reached.items()])
         .orderBy(F.col("contract_type").asc_nulls_last())
     )
 

@@ -199,7 +199,7 @@ def split_payment_installments(stg_inst: DataFrame) -> DataFrame:
             F.sum("copies").alias("records"),
             F.sum(F.when(F.col("days_paid").isNotNull(), F.col("copies")).otherwise(0)).alias("paid_records"),
             F.max("amount_due").alias("amount_due_max"),
-            money_total(F.sum(F.col("amount_paid") * F.col("copies"))).alias("total_amount_paid"),
+            money_total(F.sum(F.col("amount_paid") * F.col("copies").cast("decimal(10,0)"))).alias("total_amount_paid"),
             row_count().alias("distinct_records"),
         )
         .where(F.col("records") > 1)

@@ -19,6 +19,7 @@ from lendscope.functions.bands import (
     EDUCATION_ORDER,
     LATE_BAND_ORDER,
     NEVER_LATE_BAND,
+    delinquency_bucket,
     rank_of,
 )
 from lendscope.functions.casts import MONEY_TOTAL, NOT_EMPLOYED_SENTINEL
@@ -283,14 +284,20 @@ def monotone_late_band_pooling(credit_history: DataFrame) -> DataFrame:
 # Payment-record analyses
 
 
-def applicant_buckets(fct_inst: DataFrame) -> DataFrame:
-    """Payment records per (applicant, days-past-due bucket): the grain every join here uses."""
-    return fct_inst.groupBy("application_id", "delinquency_bucket").agg(row_count().alias("records"))
+def applicant_buckets(stg_inst: DataFrame, applicant_keys: DataFrame) -> DataFrame:
+    """Payment records per (modelled applicant, days-past-due bucket).
+
+    Records are counted before the join, at most six rows per applicant, so an
+    applicant who owns a large share of all payments weighs no more than others in it.
+    """
+    bucket = delinquency_bucket(F.col("days_late")).alias("delinquency_bucket")
+    counted = stg_inst.groupBy("application_id", bucket).agg(row_count().alias("records"))
+    return counted.join(applicant_keys.select("application_id"), "application_id", "inner")
 
 
-def delinquency_bucket_distribution(fct_inst: DataFrame) -> DataFrame:
+def delinquency_bucket_distribution(buckets: DataFrame) -> DataFrame:
     """Records, distinct applicants and share of records per days-past-due bucket."""
-    per_bucket = applicant_buckets(fct_inst).groupBy("delinquency_bucket").agg(
+    per_bucket = buckets.groupBy("delinquency_bucket").agg(
         F.sum("records").alias("records"), row_count().alias("applicants")
     )
     total = F.sum("records").over(_whole(per_bucket))
@@ -302,9 +309,9 @@ def delinquency_bucket_distribution(fct_inst: DataFrame) -> DataFrame:
     ).orderBy(rank_of(F.col("delinquency_bucket"), DELINQUENCY_SEVERITY))
 
 
-def delinquency_by_income_band(fct_inst: DataFrame, applicants: DataFrame) -> DataFrame:
+def delinquency_by_income_band(buckets: DataFrame, applicants: DataFrame) -> DataFrame:
     """Records per income band and days-past-due bucket, with each bucket's share of the band."""
-    joined = applicant_buckets(fct_inst).join(
+    joined = buckets.join(
         applicants.select("application_id", "income_band"), "application_id", "inner"
     )
     cells = joined.groupBy("income_band", "delinquency_bucket").agg(F.sum("records").alias("records"))
@@ -317,10 +324,10 @@ def delinquency_by_income_band(fct_inst: DataFrame, applicants: DataFrame) -> Da
     ).orderBy(F.col("income_band").asc_nulls_last(), rank_of(F.col("delinquency_bucket"), DELINQUENCY_SEVERITY))
 
 
-def worst_bucket_default_rate(fct_inst: DataFrame, applications: DataFrame) -> DataFrame:
+def worst_bucket_default_rate(buckets: DataFrame, applications: DataFrame) -> DataFrame:
     """Default % by each applicant's most severe days-past-due bucket ('No installments' if none)."""
     severity = rank_of(F.col("delinquency_bucket"), DELINQUENCY_SEVERITY)
-    worst = fct_inst.groupBy("application_id").agg(F.max(severity).alias("_worst"))
+    worst = buckets.groupBy("application_id").agg(F.max(severity).alias("_worst"))
     labels = F.array(*[F.lit(b) for b in DELINQUENCY_SEVERITY])
     per_app = applications.select("application_id", "is_default").join(worst, "application_id", "left")
     per_app = per_app.withColumn(

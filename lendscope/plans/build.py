@@ -5,14 +5,15 @@ order. Staging and rollups are views that store no rows; the dimension, the
 facts and the marts are Parquet tables replaced on every run. Downstream
 relations read the *published* tables back, which cuts the lineage at each
 table, so a lost executor recomputes from the last written table rather than
-from the raw files. Rerunning after a stop overwrites every table, so nothing
-from the stopped run survives twice and half-written folders are replaced.
+from the raw files. Every run writes new folders and then points the table names
+at them, so nothing from a stopped run is read.
 
 Only counts ever reach the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,6 @@ TABLES = [
 ]
 MARTS = ["default_by_segment", "portfolio_exposure", "credit_history_risk"]
 
-# Largest number of bad records a raw file may hold and still load.
-MAX_BAD_RECORDS = 50
-# Largest number of rows exported per mart.
-EXPORT_MAX_ROWS = 100000
-
 BUILD_REPORT_SCHEMA = T.StructType(
     [T.StructField("relation", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("rows", T.LongType())]
 )
@@ -47,9 +43,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, namespace: str, name: str, location: str) -> DataFrame:
-    """Replace a Parquet table at ``location`` and register it as ``namespace.name``."""
+    """Write a Parquet table beside ``location`` and register it as ``namespace.name``.
+
+    Each run writes a folder of its own and only then points the name at it, so a run
+    that stops part-way leaves the earlier table readable.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(location)
+    location = f"{location}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
     spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
@@ -128,11 +129,11 @@ def load_raw_tables(
     raw_dir: str,
     namespace: str = "raw",
     schemas: Mapping[str, str] | None = None,
-    max_bad_records: int = MAX_BAD_RECORDS,
+    max_bad_records: int | None = None,
 ) -> DataFrame:
     """Load CSV files (table name to path) into raw Parquet tables, in order.
 
-    A file with more than ``max_bad_records`` bad lines is rejected: its table
+    With ``max_bad_records``, a file with more bad lines is rejected: its table
     keeps its previous contents and no later file is attempted. Bad lines of
     every attempted file are kept in a quarantine folder beside the table.
     """
@@ -145,7 +146,7 @@ def load_raw_tables(
         counts = csv_files.bad_record_counts(parsed).collect()[0]
         data_lines, bad = int(counts["data_lines"]), int(counts["bad_records"])
         csv_files.bad_lines(parsed, name).write.mode("overwrite").parquet(f"{base}/_quarantine/{name}")
-        loaded = bad <= max_bad_records
+        loaded = max_bad_records is None or bad <= max_bad_records
         if loaded:
             columns = [f.name for f in T.StructType.fromDDL(schemas[name]).fields]
             publish_table(csv_files.good_rows(parsed, columns), namespace, name, f"{base}/{name}")
@@ -156,13 +157,15 @@ def load_raw_tables(
     return spark.createDataFrame(rows, schema)
 
 
-def export_csv(df: DataFrame, path: str, order_by: list, max_rows: int = EXPORT_MAX_ROWS) -> int:
-    """Write the first ``max_rows`` rows in order to one CSV file (a folder with one part).
+def export_csv(df: DataFrame, path: str, order_by: list, max_rows: int | None = None) -> int:
+    """Write all rows in order, or the first ``max_rows``, to one CSV file (a folder with one part).
 
     Ordering with a limit is planned as a top-k, so no full sort of the mart
     is needed; the capped result is small enough for one writer task.
     """
-    capped = df.orderBy(*order_by).limit(max_rows)
+    capped = df.orderBy(*order_by)
+    if max_rows is not None:
+        capped = capped.limit(max_rows)
     capped.coalesce(1).write.mode("overwrite").options(**csv_files.CSV_OPTIONS).csv(path)
     return capped.count()
 
@@ -179,7 +182,7 @@ def mart_order(name: str) -> list:
 
 
 def export_marts_csv(
-    spark: SparkSession, mart_tables: Mapping[str, DataFrame], export_dir: str, max_rows: int = EXPORT_MAX_ROWS
+    spark: SparkSession, mart_tables: Mapping[str, DataFrame], export_dir: str, max_rows: int | None = None
 ) -> DataFrame:
     """Export each mart to ``export_dir/<mart>``; one row per mart with rows in mart and rows written."""
     rows = []

@@ -21,42 +21,47 @@ def _model(spark: SparkSession, data_dir: str) -> CreditModel:
     return CreditModel.from_dir(spark, data_dir)
 
 
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """The relation as a stored table, replaced on each run."""
+    return build.publish_table(df, "credit", name, work_location(df.sparkSession, name))
+
+
 # Staging, dimension and facts
 
 
 def stg_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged labelled applications."""
-    return _model(spark, data_dir).stg_applications.select(*staging.STG_APPLICATIONS_COLUMNS)
+    return build.publish_view(_model(spark, data_dir).stg_applications.select(*staging.STG_APPLICATIONS_COLUMNS), "stg_applications")
 
 
 def stg_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged external credit records."""
-    return _model(spark, data_dir).stg_bureau.select(*staging.STG_BUREAU_COLUMNS)
+    return build.publish_view(_model(spark, data_dir).stg_bureau.select(*staging.STG_BUREAU_COLUMNS), "stg_bureau")
 
 
 def stg_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged payment records with days late and shortfall."""
-    return _model(spark, data_dir).stg_installments.select(*staging.STG_INSTALLMENTS_COLUMNS)
+    return build.publish_view(_model(spark, data_dir).stg_installments.select(*staging.STG_INSTALLMENTS_COLUMNS), "stg_installments")
 
 
 def dim_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conformed applicant dimension."""
-    return _model(spark, data_dir).dim_applicants
+    return _published(_model(spark, data_dir).dim_applicants, "dim_applicants")
 
 
 def fct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application fact."""
-    return _model(spark, data_dir).fct_applications
+    return _published(_model(spark, data_dir).fct_applications, "fct_applications")
 
 
 def fct_bureau_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """External credits of modelled applicants."""
-    return _model(spark, data_dir).fct_bureau_credits
+    return _published(_model(spark, data_dir).fct_bureau_credits, "fct_bureau_credits")
 
 
 def fct_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment records of modelled applicants with key, late flag and bucket."""
-    return _model(spark, data_dir).fct_installments
+    return _published(_model(spark, data_dir).fct_installments, "fct_installments")
 
 
 # Rollups and profile
@@ -64,12 +69,12 @@ def fct_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """External credit history per applicant id."""
-    return _model(spark, data_dir).bureau_rollup.select(*history.BUREAU_ROLLUP_COLUMNS)
+    return build.publish_view(_model(spark, data_dir).bureau_rollup.select(*history.BUREAU_ROLLUP_COLUMNS), "bureau_rollup")
 
 
 def installment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid payment history per applicant id."""
-    return _model(spark, data_dir).installment_rollup.select(*history.INSTALLMENT_ROLLUP_COLUMNS)
+    return build.publish_view(_model(spark, data_dir).installment_rollup.select(*history.INSTALLMENT_ROLLUP_COLUMNS), "installment_rollup")
 
 
 def applicant_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,17 +87,17 @@ def applicant_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_history_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and balance-sheet means per late-payment band."""
-    return _model(spark, data_dir).credit_history_risk
+    return _published(_model(spark, data_dir).credit_history_risk, "credit_history_risk")
 
 
 def default_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate per income band and education."""
-    return _model(spark, data_dir).default_by_segment
+    return _published(_model(spark, data_dir).default_by_segment, "default_by_segment")
 
 
 def portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and default rate per contract type and income band."""
-    return _model(spark, data_dir).portfolio_exposure
+    return _published(_model(spark, data_dir).portfolio_exposure, "portfolio_exposure")
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,19 +198,19 @@ def default_by_employment_status(spark: SparkSession, data_dir: str) -> DataFram
 
 def delinquency_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, applicants and share per days-past-due bucket."""
-    return insights.delinquency_bucket_distribution(_model(spark, data_dir).fct_installments)
+    return insights.delinquency_bucket_distribution(_model(spark, data_dir).applicant_buckets)
 
 
 def delinquency_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per income band and days-past-due bucket."""
     m = _model(spark, data_dir)
-    return insights.delinquency_by_income_band(m.fct_installments, m.applicants)
+    return insights.delinquency_by_income_band(m.applicant_buckets, m.applicants)
 
 
 def worst_bucket_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default % by each applicant's worst days-past-due bucket."""
     m = _model(spark, data_dir)
-    return insights.worst_bucket_default_rate(m.fct_installments, m.fct_applications)
+    return insights.worst_bucket_default_rate(m.applicant_buckets, m.fct_applications)
 
 
 def default_by_bureau_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +430,7 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_location(spark, "export")
     tables = {"default_by_segment": m.default_by_segment, "portfolio_exposure": m.portfolio_exposure,
               "credit_history_risk": m.credit_history_risk}
-    return build.export_marts_csv(spark, tables, target)
+    return build.export_marts_csv(spark, tables, target, max_rows=100_000)
 
 
 # Streaming
@@ -467,7 +472,7 @@ def approx_credit_to_income_quantiles(spark: SparkSession, data_dir: str) -> Dat
 def approx_days_late_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate days-late quantiles of late payments per contract type."""
     m = _model(spark, data_dir)
-    return approx.approx_days_late_quantiles(m.fct_installments, m.fct_applications)
+    return approx.approx_days_late_quantiles(m.stg_installments, m.fct_applications)
 
 
 def approx_distinct_applicants_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,11 @@ class CreditModel:
     def fct_installments(self) -> DataFrame:
         return core.fct_installments(self.stg_installments, self.applicant_keys)
 
+    @cached_property
+    def applicant_buckets(self) -> DataFrame:
+        """Payment records per modelled applicant and days-past-due bucket."""
+        return insights.applicant_buckets(self.stg_installments, self.applicant_keys)
+
     @cached_property
     def scoped_installments(self) -> DataFrame:
         """Staged payment records of modelled applicants (the rows behind the fact)."""

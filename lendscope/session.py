@@ -19,9 +19,11 @@ from pyspark.sql import SparkSession
 
 # Settings for a cluster build. Shuffle partitions start high and are
 # coalesced at run time; skewed partitions above 4x the median are split.
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    INITIAL_PARTITIONS: "4096",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
@@ -45,6 +47,7 @@ def create_session(
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
     if shuffle_partitions:
+        del settings[INITIAL_PARTITIONS]
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():

@@ -92,7 +92,7 @@ def read_csv_permissive(spark: SparkSession, path: str, schema: str | T.StructTy
     offsets = splits.select(
         "_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = parsed.join(F.broadcast(offsets), ["_file", "_split"])
+    numbered = parsed.join(offsets, ["_file", "_split"])
     line = F.col("_offset") + (F.col("_row_id") - F.col("_first")) + F.lit(2)
     return numbered.select(*[f.name for f in typed.fields], CORRUPT, line.alias(LINE))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from lendscope.functions.measures import count_where, money_total, positive_tota
 from lendscope.operators import history, staging
 from lendscope.session import checkpoint_root
 from lendscope.sources.csv_files import RAW_SCHEMAS
+from lendscope.sources.raw import source_location
 
 BUCKET = "_bucket"
 # Hash buckets of a stored rollup; each is one partition folder.
@@ -35,11 +37,30 @@ DEFAULT_BUCKETS = 64
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one raw table as they land in ``folder``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet files of one raw table.
+
+    A table that is a folder is streamed as its part files land in it. Otherwise files
+    named after the table are streamed as they land beside it.
+    """
+    location = source_location(folder, table)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(location.rpartition("/")[0])
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """A stored table, or None if nothing was written there yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -58,10 +79,7 @@ def upsert_by_key(
     spark = batch.sparkSession
     checkpoint_root(spark)
     incoming = batch.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    try:
-        stored = spark.read.parquet(table_dir)
-    except Exception:
-        stored = None
+    stored = read_if_stored(spark, table_dir, incoming.schema)
     if stored is None:
         merged = incoming
     else:
@@ -167,18 +185,12 @@ def merge_payment_batch(spark: SparkSession, table_dir: str, raw_batch: DataFram
     batch was applied.
     """
     ledger_dir = f"{table_dir.rstrip('/')}/{LEDGER}"
-    try:
-        applied = spark.read.parquet(ledger_dir).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        applied = False
-    if applied:
+    ledger = read_if_stored(spark, ledger_dir, "batch_id string")
+    if ledger is not None and not ledger.where(F.col("batch_id") == batch_id).isEmpty():
         return False
     rows_dir = f"{table_dir.rstrip('/')}/rows"
     sums = installment_state(staging.stg_installments(raw_batch))
-    try:
-        stored = read_rollup(spark, rows_dir)
-    except Exception:
-        stored = None
+    stored = read_if_stored(spark, rows_dir, sums.schema)
     if stored is not None:
         old = stored.join(sums.select("application_id"), "application_id", "left_semi")
         cols = ["installment_count", "late_payment_count", "late_days_total", "total_shortfall"]
