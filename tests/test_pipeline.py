@@ -53,12 +53,12 @@ def test_csv_load_limits_bad_records(spark, sample, scratch_dir):
     ok = _write_csv(spark, bureau, f"{scratch_dir}/ok", ["1,2"] * 3)
     report = build.load_raw_tables(spark, {"bureau": ok}, f"{scratch_dir}/raw", namespace="t_raw", max_bad_records=3)
     assert [tuple(r) for r in report.collect()] == [("bureau", bureau.count() + 3, 3, bureau.count(), True)]
-    loaded = spark.read.parquet(f"{scratch_dir}/raw/bureau")
+    loaded = spark.table("t_raw.bureau")
     assert loaded.exceptAll(bureau).count() == 0 and bureau.exceptAll(loaded).count() == 0
     too_many = _write_csv(spark, bureau.limit(5), f"{scratch_dir}/bad", ["1,2"] * 4)
     report = build.load_raw_tables(spark, {"bureau": too_many}, f"{scratch_dir}/raw", namespace="t_raw", max_bad_records=3)
     assert [tuple(r) for r in report.collect()] == [("bureau", 9, 4, 0, False)]
-    assert spark.read.parquet(f"{scratch_dir}/raw/bureau").count() == bureau.count()
+    assert spark.table("t_raw.bureau").count() == bureau.count()
 
 
 def test_quarantine_reports_line_numbers(spark, sample, scratch_dir):
