@@ -1,6 +1,7 @@
 """Physical plans: no Python UDFs in the hot path, and scans read only needed columns."""
 
 from lendscope.plans import jobs
+from lendscope.plans.model import CreditModel
 
 
 def plan(df):
@@ -8,7 +9,7 @@ def plan(df):
 
 
 def test_flagship_has_no_python_and_prunes_columns(spark, data_root):
-    df = jobs.credit_history_risk(spark, f"{data_root}/sf0.01")
+    df = CreditModel.from_dir(spark, f"{data_root}/sf0.01").credit_history_risk
     text = plan(df)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     # The flagship needs only the late share from payments: the scan reads ids and days, no amounts.
@@ -19,7 +20,7 @@ def test_flagship_has_no_python_and_prunes_columns(spark, data_root):
 
 
 def test_marts_need_no_self_join(spark, data_root):
-    text = plan(jobs.default_by_segment(spark, f"{data_root}/sf0.01"))
+    text = plan(CreditModel.from_dir(spark, f"{data_root}/sf0.01").default_by_segment)
     assert "Join" not in text
 
 
