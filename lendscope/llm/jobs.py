@@ -16,6 +16,7 @@ from lendscope.llm.repetition import repetition_rules
 from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
 from lendscope.llm.stored import table
+from lendscope.llm.toxicity import fit_toxicity_chain, score_toxicity
 from lendscope.llm.vector_links import link_vectors
 from lendscope.session import work_location
 
@@ -59,6 +60,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of both labels for every document, quality first in the chain, and whether it is toxic."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    chain = fit_toxicity_chain(documents, labels, ["quality", "toxic"])
+    return score_toxicity(documents, chain).withColumn("toxic", F.col("toxic_score") > 0.5)
+
+
 def near_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 85% of their four-word shingles, by component."""
     return link_sets(table(spark, data_dir, "documents"), shingle_words=4, percent=85)

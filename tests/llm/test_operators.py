@@ -19,6 +19,7 @@ from lendscope.llm.pieces import PieceModel, encode_pieces
 from lendscope.llm.repetition import repetition_rules
 from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
+from lendscope.llm.toxicity import fit_linear, fit_toxicity_chain, score_toxicity, train_chain
 from lendscope.llm.vector_links import link_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,3 +233,56 @@ def test_empty_vectors_and_pages(spark, scratch_dir):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
     write_archive(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir)
     assert read_archive(spark, scratch_dir).collect() == []
+
+
+def abusive_texts(seed, count):
+    """Invented texts with two invented kinds of abuse; threats only stand in texts that also insult."""
+    pick, rows = random.Random(seed), []
+    for _ in range(count):
+        words = [f"w{pick.randrange(300)}" for _ in range(pick.randrange(5, 80))]
+        insult = pick.random() < 0.3
+        threat = insult and pick.random() < 0.5
+        for present, stem in ((insult, "grobnik"), (threat, "zerschlag")):
+            if present:
+                words[pick.randrange(len(words))] = stem.capitalize() + pick.choice(["", "s!", "en,", "heit"])
+        rows.append((" ".join(words), int(insult), int("zerschlag" in " ".join(words).lower())))
+    return rows
+
+
+def test_toxicity_chain_finds_categories_in_new_texts(spark):
+    rows = abusive_texts(21, 600)
+    documents = table(spark, [x[0] for x in rows])
+    labels = spark.createDataFrame([(i, a, b) for i, (_, a, b) in enumerate(rows) if i < 400], "doc_id long, insult int, threat int")
+    chain = fit_toxicity_chain(documents, labels, ["insult", "threat"])
+    found = {r.doc_id: r for r in score_toxicity(documents, chain).collect()}
+    assert len(found) == 600
+    for name, place in (("insult_score", 1), ("threat_score", 2)):
+        right = sum((found[i][name] > 0.5) == bool(rows[i][place]) for i in range(400, 600))
+        assert right >= 190, name
+
+
+def test_later_models_learn_from_probabilities_of_unseen_rows():
+    random_rows = np.random.default_rng(5).normal(size=(90, 4))
+    marks = np.column_stack([random_rows[:, 0] > 0, random_rows[:, 0] > 0.5]).astype(float)
+    marks[3, 0] = marks[5, 1] = np.nan
+    chain = train_chain(["a", "b"], np.arange(4, dtype=np.uint64), random_rows, marks, folds=3, ridge=1.0)
+    unseen = np.empty(90)
+    for k in range(3):
+        rest = (np.arange(90) % 3 != k) & ~np.isnan(marks[:, 0])
+        weights = fit_linear(random_rows[rest], marks[rest, 0], 1.0)
+        own = np.arange(90) % 3 == k
+        unseen[own] = 1 / (1 + np.exp(-(random_rows[own] @ weights[:-1] + weights[-1])))
+    known = ~np.isnan(marks[:, 1])
+    expected = fit_linear(np.column_stack([random_rows, unseen])[known], marks[known, 1], 1.0)
+    assert np.allclose(chain.weights[1], expected)
+
+
+def test_toxicity_of_odd_rows_and_without_labels(spark, odd):
+    labels = spark.createDataFrame([(None, 1, 0), (3, 1, None), (3, 1, None), (5, 0, 1), (6, None, None)], "doc_id long, label int, toxic int")
+    for marks in (labels, labels.limit(0)):
+        chain = fit_toxicity_chain(odd, marks, ["label", "toxic"])
+        scores = score_toxicity(odd, chain).collect()
+        assert sorted(str(r.doc_id) for r in scores) == sorted(str(x) for x in [None, 1, 2, 3, 3, 5, 6])
+        assert all(0 <= r.label_score <= 1 and 0 <= r.toxic_score <= 1 for r in scores)
+    assert {r.toxic_score for r in scores} == {0.5}
+    assert score_toxicity(odd.limit(0), chain).count() == 0
