@@ -22,7 +22,7 @@ from lendscope.functions.bands import (
     delinquency_bucket,
     rank_of,
 )
-from lendscope.functions.casts import MONEY_TOTAL, NOT_EMPLOYED_SENTINEL
+from lendscope.functions.casts import MONEY_TOTAL, NOT_EMPLOYED_SENTINEL, safe_ratio, zero_fill
 from lendscope.functions.measures import count_where, mean, rate, row_count, total_or_zero
 from lendscope.operators.history import banded_profile
 from lendscope.operators.marts import default_rate_report, order_report
@@ -460,3 +460,86 @@ def default_by_employment_status(applications_with_status: DataFrame) -> DataFra
         rate(F.col("defaults"), F.col("applications"), 2, percent=True).alias("default_rate_pct"),
         "avg_credit_to_income",
     ).orderBy("status")
+
+
+# Affordability and roll rates
+
+# Upper limits (inclusive) of the share of income that an annuity takes, with the band's label.
+ANNUITY_BANDS = [(0.10, "Up to 10%"), (0.20, "10-20%"), (0.30, "20-30%")]
+
+
+def annuity_burden_bands(applications: DataFrame) -> DataFrame:
+    """Default % by the share of income that the loan's annuity takes."""
+    ratio = F.col("annuity_to_income_ratio")
+    label = F.when(ratio.isNull(), F.lit("Unknown"))
+    for limit, name in ANNUITY_BANDS:
+        label = label.when(ratio <= F.lit(str(limit)).cast("decimal(3,2)"), F.lit(name))
+    banded = applications.withColumn("annuity_band", label.otherwise(F.lit("Over 30%")))
+    report = default_rate_report(banded, ["annuity_band"])
+    return report.select("annuity_band", "applications", "defaults", "default_rate_pct")
+
+
+def bureau_debt_to_income(applicants: DataFrame, bureau_roll: DataFrame) -> DataFrame:
+    """External debt relative to income per income band, beside the raw debt and default %.
+
+    Each applicant's ratio counts once in the mean, so a few very indebted applicants
+    weigh no more than others.
+    """
+    debts = bureau_roll.select("application_id", "total_credit_debt")
+    joined = applicants.join(debts, "application_id", "left").withColumn("external_debt", zero_fill(F.col("total_credit_debt")))
+    return (
+        joined.withColumn("debt_to_income", safe_ratio(F.col("external_debt"), F.col("income_total"), 3))
+        .groupBy("income_band")
+        .agg(
+            row_count().alias("applicants"),
+            mean(F.col("external_debt"), 0).cast(MONEY_TOTAL).alias("avg_external_debt"),
+            mean(F.col("debt_to_income"), 2).cast(MONEY_TOTAL).alias("avg_debt_to_income"),
+            F.sum("is_default").cast("long").alias("defaults"),
+        )
+        .withColumn("default_rate_pct", rate(F.col("defaults"), F.col("applicants"), 2, percent=True))
+    )
+
+
+def loan_halves(stg_inst: DataFrame) -> DataFrame:
+    """Largest days late over the earlier and over the later half of each applicant's prior loans.
+
+    Loans are ordered by their first due day, then by id. The middle is found from counts per
+    day, so an applicant with very many loans is not sorted in one task; only loans that
+    start on the middle day itself are ranked.
+    """
+    loans = (
+        stg_inst.where("days_late is not null and prev_loan_id is not null")
+        .groupBy("application_id", "prev_loan_id")
+        .agg(F.min("days_due").alias("start"), F.max("days_late").alias("worst"))
+    )
+    applicant = Window.partitionBy("application_id")
+    earlier_days = applicant.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    days = loans.groupBy("application_id", "start").agg(row_count().alias("loans"))
+    wanted = F.floor(F.sum("loans").over(applicant) / 2) - F.coalesce(F.sum("loans").over(earlier_days), F.lit(0))
+    days = days.withColumn("first_half", F.greatest(F.lit(0), F.least(wanted, "loans")))
+    placed = loans.join(days, ["application_id", "start"])
+    divided = F.col("first_half").between(1, F.col("loans") - 1)
+    rank = F.row_number().over(Window.partitionBy("application_id", "start").orderBy("prev_loan_id"))
+    halves = placed.where(~divided).withColumn("earlier", F.col("first_half") > 0).unionByName(
+        placed.where(divided).withColumn("earlier", rank <= F.col("first_half"))
+    )
+    worst = [F.max(F.when(side, F.col("worst"))) for side in (F.col("earlier"), ~F.col("earlier"))]
+    return halves.groupBy("application_id").agg(worst[0].alias("earlier_worst"), worst[1].alias("later_worst")).where("earlier_worst is not null")
+
+
+def delinquency_roll_rates(stg_inst: DataFrame, applicant_keys: DataFrame) -> DataFrame:
+    """How many applicants pay their later prior loans worse than their earlier ones, per earlier bucket and in all."""
+    applicants = loan_halves(stg_inst).join(applicant_keys.select("application_id"), "application_id")
+    earlier, later = (delinquency_bucket(F.col(c)) for c in ("earlier_worst", "later_worst"))
+    step = rank_of(later, DELINQUENCY_SEVERITY) - rank_of(earlier, DELINQUENCY_SEVERITY)
+    moves = applicants.select(F.explode(F.array(earlier, F.lit("All"))).alias("earlier_bucket"), step.alias("step"))
+    return (
+        moves.groupBy("earlier_bucket")
+        .agg(
+            row_count().alias("applicants"),
+            count_where(F.col("step") < 0).alias("improved"),
+            count_where(F.col("step") == 0).alias("unchanged"),
+            count_where(F.col("step") > 0).alias("worsened"),
+        )
+        .withColumn("worsened_pct", F.round(F.lit(100.0) * F.col("worsened") / F.col("applicants"), 2))
+    )

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.history import applicant_credit_profile
@@ -25,8 +25,7 @@ NUMERIC_FEATURES = [
     "late_payment_rate",
 ]
 CATEGORICAL_FEATURES = ["contract_type", "income_band", "education"]
-HELD_BACK_SHARE = 0.2
-SEED = 42
+HELD_BACK_PERCENT = 20
 
 
 def model_features(applicants: DataFrame, bureau_roll: DataFrame, installment_roll: DataFrame) -> DataFrame:
@@ -69,7 +68,8 @@ def train_default_model(features: DataFrame) -> PipelineModel:
 
 def evaluate_default_model(spark: SparkSession, features: DataFrame) -> DataFrame:
     """Fit on most labelled rows and report AUC on the held-back rest (one row)."""
-    train, held_back = features.randomSplit([1 - HELD_BACK_SHARE, HELD_BACK_SHARE], seed=SEED)
+    own_place = F.pmod(F.xxhash64("application_id"), F.lit(100))
+    train, held_back = features.where(own_place >= HELD_BACK_PERCENT), features.where(own_place < HELD_BACK_PERCENT)
     model = train_default_model(train)
     scored = model.transform(held_back)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
@@ -88,3 +88,43 @@ def score_applications(model: PipelineModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select(
         "application_id", vector_to_array(F.col("probability"))[1].alias("default_probability")
     )
+
+
+def equal_parts(df: DataFrame, order: list[str], parts: int, location: str) -> DataFrame:
+    """``df`` with its ``part`` from 1 to ``parts`` in sort order; sizes differ by at most one, larger ones first.
+
+    The sorted rows are written to ``location`` with the number of the task that held them.
+    A row's place is its rank there plus the rows of earlier tasks, so no task sees all rows.
+    """
+    df.orderBy(*order).withColumn("_task", F.spark_partition_id()).write.parquet(location)
+    rows = df.sparkSession.read.parquet(location)
+    tasks = rows.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = tasks.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy(F.lit(0))).alias("_all"))
+    place = F.col("_before") + F.row_number().over(Window.partitionBy("_task").orderBy(*order)) - 1
+    size, larger = F.floor(F.col("_all") / parts), F.col("_all") % parts
+    in_larger = larger * (size + 1)
+    part = F.when(F.col("_place") < in_larger, F.floor(F.col("_place") / (size + 1))).otherwise(
+        larger + F.floor(F.try_divide(F.col("_place") - in_larger, size))
+    )
+    placed = rows.join(tasks, "_task").withColumn("_place", place)
+    return placed.withColumn("part", (part + 1).cast("long")).select(*df.columns, "part")
+
+
+def default_model_calibration(features: DataFrame, location: str) -> DataFrame:
+    """Predicted and observed default rate per decile of predicted risk.
+
+    Applications whose id is divisible by 5 are held back; the model is fitted on the others.
+    """
+    held_back = F.col("application_id") % 5 == 0
+    model = train_default_model(features.where(~held_back))
+    scored = model.transform(features.where(held_back)).select(
+        "application_id", "label", vector_to_array(F.col("probability"))[1].alias("default_probability")
+    )
+    deciles = equal_parts(scored, ["default_probability", "application_id"], 10, location)
+    return deciles.groupBy(F.col("part").alias("decile")).agg(
+        F.count(F.lit(1)).alias("applicants"),
+        F.avg("default_probability").alias("mean_predicted"),
+        F.sum("label").cast("long").alias("defaults"),
+        F.avg("label").alias("observed_rate"),
+    )

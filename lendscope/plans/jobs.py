@@ -484,7 +484,10 @@ def approx_distinct_applicants_by_bucket(spark: SparkSession, data_dir: str) ->
 
 
 def _features(m: CreditModel, applicants: DataFrame) -> DataFrame:
-    return scoring.model_features(applicants, m.bureau_rollup, m.installment_rollup)
+    """Model inputs, written once: every fitting stage reads them again."""
+    path = work_location(m.spark, "model-features")
+    scoring.model_features(applicants, m.bureau_rollup, m.installment_rollup).write.parquet(path)
+    return m.spark.read.parquet(path)
 
 
 def default_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -499,3 +502,29 @@ def default_scoring_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scoring.train_default_model(_features(m, m.applicants))
     held_out = core.applicant_view(staging.stg_applications(m.raw.held_out, labelled=False))
     return scoring.score_applications(model, _features(m, held_out))
+
+
+def default_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed default rate per score decile of held-back applications."""
+    m = _model(spark, data_dir)
+    return scoring.default_model_calibration(_features(m, m.applicants), work_location(spark, "calibration"))
+
+
+# Affordability and roll rates
+
+
+def annuity_burden_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default % by the share of income that the loan's annuity takes."""
+    return insights.annuity_burden_bands(_model(spark, data_dir).applicants)
+
+
+def bureau_debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """External debt relative to income per income band, beside raw debt and default %."""
+    m = _model(spark, data_dir)
+    return insights.bureau_debt_to_income(m.applicants, m.bureau_rollup)
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicants whose worst days-past-due bucket worsens from earlier to later prior loans."""
+    m = _model(spark, data_dir)
+    return insights.delinquency_roll_rates(m.stg_installments, m.applicant_keys)

@@ -1,6 +1,6 @@
 """CSV sources: typed reads, bad-record accounting and quarantine.
 
-Raw files are read with a declared schema in permissive mode, so a malformed
+Raw files are read line by line and parsed with a declared schema in permissive mode, so a malformed
 line becomes a row whose ``_corrupt_record`` holds the line's text instead of
 failing the load. Column pruning would let bad values in unread columns slip
 through, so each file is parsed once, whole, into a staged Parquet copy.
@@ -70,19 +70,24 @@ def read_csv_permissive(spark: SparkSession, path: str, schema: str | T.StructTy
     ``staging_dir`` (a folder on shared storage owned by the caller's run).
     Later counts and filters read that copy, so Spark never re-parses the CSV
     with only some columns, which would hide bad values in the pruned ones.
-    Line 1 is the header, so the first data line is line 2; blank lines are
-    skipped by the reader and do not count.
+    Line 1 of each file is its header. A blank line counts, and is malformed
+    where the schema has more than one column.
     """
     typed = _schema(schema)
     with_corrupt = T.StructType(typed.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+    options = {**CSV_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    blank = F.trim("value") == "" if len(typed.fields) > 1 else F.lit(False)
     (
-        spark.read.options(**CSV_OPTIONS)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(with_corrupt)
-        .csv(path)
-        .select("*", F.input_file_name().alias("_file"), F.spark_partition_id().alias("_split"),
-                F.monotonically_increasing_id().alias("_row_id"))
+        spark.read.text(path)
+        .select(
+            F.from_csv("value", with_corrupt.simpleString()[len("struct<") : -1].replace(":", " "), options).alias("_row"),
+            F.when(blank, F.col("value")).alias("_blank"),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row_id"),
+        )
+        .select(*[F.col("_row")[f.name].alias(f.name) for f in typed.fields],
+                F.coalesce("_blank", F.col("_row")[CORRUPT]).alias(CORRUPT), "_file", "_split", "_row_id")
         .write.mode("overwrite")
         .parquet(staging_dir)
     )
@@ -93,8 +98,8 @@ def read_csv_permissive(spark: SparkSession, path: str, schema: str | T.StructTy
         "_file", "_split", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     numbered = parsed.join(offsets, ["_file", "_split"])
-    line = F.col("_offset") + (F.col("_row_id") - F.col("_first")) + F.lit(2)
-    return numbered.select(*[f.name for f in typed.fields], CORRUPT, line.alias(LINE))
+    line = F.col("_offset") + (F.col("_row_id") - F.col("_first")) + F.lit(1)
+    return numbered.select(*[f.name for f in typed.fields], CORRUPT, line.alias(LINE)).where(F.col(LINE) > 1)
 
 
 def bad_record_counts(parsed: DataFrame) -> DataFrame:
