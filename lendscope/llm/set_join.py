@@ -11,8 +11,11 @@ member. Similar sets have similar answers, so each is used to derive the other's
    the place of a shared entry in a set limits how much the set can share.
    Lists are read in blocks of set size, and blocks and entries beyond that limit are skipped.
 3. The overlap of two leaders and the few shingles by which followers differ from them bound
-   the overlap of any two followers. Only pairs that can still be similar, that meet in the
-   lists, and that no chain of links joins yet are compared themselves.
+   the overlap of any two followers. Groups whose followers can still be similar, and that no
+   chain of links joins yet, get one common leader. Every member is compared with it. Members
+   that differ from it are then listed under these differences: two of them are only similar if
+   they differ from the common leader alike, so a crowd of near copies just below the threshold
+   is ruled out without pairing it.
 
 No link between different groups is lost, and no group is expanded into its pairs.
 """
@@ -24,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import components
@@ -88,9 +92,8 @@ def shingle_levels(rows: DataFrame, length: int) -> np.ndarray:
     return np.searchsorted(steps, totals).astype(np.uint64)
 
 
-def _sets(rows: DataFrame, length: int, percent: int, shared: int) -> DataFrame:
+def _sets(rows: DataFrame, levels: Broadcast, length: int, percent: int, shared: int) -> DataFrame:
     """Per document: size of its set, a 128-bit fingerprint of it, and its rarest shingles."""
-    levels = rows.sparkSession.sparkContext.broadcast(shingle_levels(rows, length))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
@@ -158,34 +161,97 @@ def _candidate_texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return stored(found.join(ids, F.col("class") == F.col("value"), "left_semi"), "candidate_texts")
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``common``, ``n_a`` and ``n_b`` for pairs ``a``, ``b`` of classes: sizes of the overlap and of both sets."""
+def _distinct(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of all texts of a column: fingerprints and the row of each."""
+    found, row = [], []
+    for texts in texts_of(column):
+        values, text = shingles(texts, length)
+        found.append(values)
+        row.append(text + texts.first)
+    found, row = np.concatenate(found), np.concatenate(row)
+    order = np.lexsort((found, row))
+    found, row = found[order], row[order]
+    fresh = np.append(True, (np.diff(row) != 0) | (found[1:] != found[:-1]))[: len(found)]
+    return found[fresh], row[fresh]
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+
+
+def _overlaps(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """``common``, ``n_a`` and ``n_b`` for pairs ``a``, ``b`` of classes: sizes of the overlap and of both sets."""
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = batch.num_rows
-        sides = []
-        for column in ("text_a", "text_b"):
-            found, row = [], []
-            for texts in texts_of(batch.column(column)):
-                values, text = shingles(texts, length)
-                found.append(values)
-                row.append(text + texts.first)
-            found, row = np.concatenate(found), np.concatenate(row)
-            order = np.lexsort((found, row))
-            found, row = found[order], row[order]
-            fresh = np.append(True, (np.diff(row) != 0) | (found[1:] != found[:-1]))[: len(found)]
-            sides.append((found[fresh], row[fresh]))
+        sides = [_distinct(batch.column(x), length) for x in ("text_a", "text_b")]
         found, row = (np.concatenate(x) for x in zip(*sides, strict=True))
         order = np.lexsort((found, row))
         found, row = found[order], row[order]
         both = (np.diff(row) == 0) & (found[1:] == found[:-1])
-        sizes = [np.bincount(x, minlength=rows) for x in (row[1:][both], sides[0][1], sides[1][1])]
+        sizes = [np.bincount(x, minlength=batch.num_rows) for x in (row[1:][both], sides[0][1], sides[1][1])]
         return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *map(pa.array, sizes)], names=["a", "b", "common", "n_a", "n_b"])
 
-    joined = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(per_batch(compare), "a long, b long, common long, n_a long, n_b long")
+    return _with_texts(pairs, texts).mapInArrow(per_batch(compare), "a long, b long, common long, n_a long, n_b long")
+
+
+def _differences(pairs: DataFrame, texts: DataFrame, levels: Broadcast, length: int, percent: int) -> DataFrame:
+    """Like :func:`_overlaps`, with ``tokens``: the first of the shingles that only one of the two sets has.
+
+    Shingles that ``b`` lacks come first, rare ones before common ones, so all sets that are compared
+    with the same ``b`` keep one order. ``tokens`` has as many as a similar set may differ by, and one more.
+    """
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        (found, row), (other, other_row) = (_distinct(batch.column(x), length) for x in ("text_a", "text_b"))
+        sizes = [np.bincount(x, minlength=batch.num_rows) for x in (row, other_row)]
+        late = np.repeat([False, True], [len(found), len(other)])
+        found, row = np.append(found, other), np.append(row, other_row)
+        order = np.lexsort((found, row))
+        found, row, late = found[order], row[order], late[order]
+        both = np.flatnonzero((np.diff(row) == 0) & (found[1:] == found[:-1]))
+        common = np.bincount(row[both], minlength=batch.num_rows)
+        single = np.ones(len(found), bool)
+        single[both] = single[both + 1] = False
+        found, row, late = found[single], row[single], late[single]
+        key = (late.astype(np.uint64) << np.uint64(63)) | (levels.value[_counter(found)] << np.uint64(52)) | (found >> np.uint64(12))
+        order = np.lexsort((key, row))
+        key, row = key[order], row[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        listed = place <= sizes[0][row] * (100 - percent) // percent
+        ends = np.append(0, np.cumsum(np.bincount(row[listed], minlength=batch.num_rows)))
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[listed].view(np.int64)))
+        return pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), *map(pa.array, (common, *sizes)), tokens], names=["a", "b", "common", "n_a", "n_b", "tokens"]
+        )
+
+    return _with_texts(pairs, texts).mapInArrow(per_batch(compare), "a long, b long, common long, n_a long, n_b long, tokens array<long>")
+
+
+def _alike_pairs(compared: DataFrame, parts: DataFrame, similar: Column, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that can be similar by how both differ from their common leader.
+
+    ``compared`` is what :func:`_differences` gives for members and their common leader, ``parts`` has the
+    ``component`` of each linked ``node``. The sets of a similar pair differ from each other by few shingles, so
+    they share most of their differences from the leader, and one of the first of these. The set with fewer
+    differences needs only half as many listed. Pairs that share none are both similar to the leader itself.
+    """
+    far = F.col("n_a") + F.col("n_b") - 2 * F.col("common")
+    listed = (
+        compared.join(parts.select("node", "component"), F.col("a") == F.col("node"), "left")
+        .select("b", "a", F.coalesce("component", "a").alias("part"), F.col("n_a").alias("size"), far.alias("far"), similar.alias("led"), F.posexplode("tokens").alias("place", "token"))
+        .withColumn("left", F.col("far") - F.col("place"))
+    )
+    names = ("a", "part", "size", "far", "led", "left")
+    short = listed.where(2 * percent * F.col("place") <= (100 - percent) * F.col("size"))
+    short, long = (x.select("b", "token", *(F.col(c).alias(f"{c}_{side}") for c in names)) for x, side in ((short, "s"), (listed, "l")))
+    sizes = F.col("size_s") + F.col("size_l")
+    fits = (F.struct("far_s", "a_s") < F.struct("far_l", "a_l")) & (F.col("part_s") != F.col("part_l")) & ~(F.col("led_s") & F.col("led_l"))
+    fits &= 100 * F.least("size_s", "size_l") >= percent * F.greatest("size_s", "size_l")
+    # From the first shared difference on, enough of them must be left.
+    fits &= (100 + percent) * (F.col("far_s") + F.col("far_l") - 2 * F.least("left_s", "left_l")) <= (100 - percent) * sizes
+    return short.join(long, ["b", "token"]).where(fits).select(F.col("a_s").alias("a"), F.col("a_l").alias("b")).distinct()
 
 
 def link_sets(
@@ -209,7 +275,8 @@ def link_sets(
     shared = max(1, min(3, math.ceil(percent / (100 - percent)))) if percent < 100 else 1
     similar = 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
     rows = text_rows(documents, id_column, text_column).withColumn("id", F.col("id").cast("long"))
-    sets = _sets(rows, shingle_words, percent, shared)
+    levels = rows.sparkSession.sparkContext.broadcast(shingle_levels(rows, shingle_words))
+    sets = _sets(rows, levels, shingle_words, percent, shared)
     mark = ["mark_1", "mark_2", "n"]
     classes = sets.where("n > 0 and id is not null").groupBy(*mark).agg(F.min("id").alias("class"), F.any_value("lists").alias("lists"))
     entries = _entries(classes, percent)
@@ -261,33 +328,14 @@ def link_sets(
         )
         # Followers share what their leaders share, and at most all by which they differ from them. A whole group is ruled out first.
         groups = members.groupBy("lead").agg(F.min("size").alias("size"), F.max("own").alias("own"))
-        can_share = lambda a, b: (100 + percent) * (F.col("common") + F.col(f"own_{a}") + F.col(f"own_{b}")) >= percent * (F.col(f"size_{a}") + F.col(f"size_{b}"))
-        open_groups = stored(
-            apart.join(groups.toDF("a", "size_all_a", "own_all_a"), "a")
-            .join(groups.toDF("b", "size_all_b", "own_all_b"), "b")
-            .where(can_share("all_a", "all_b"))
-            .select("a", "b", "common"),
-            "open_groups",
-        )
-        # Members of such groups are only compared if they meet in the lists themselves, with room enough.
-        leads = open_groups.select(F.explode(F.array("a", "b")).alias("lead")).distinct()
-        listed = entries.select("token", F.col("class").alias("member"), "room").join(members.join(leads, "lead"), "member")
-        listed = listed.select("token", "lead", "member", "size", "own", "room")
-        first, second = (listed.toDF("token", side, *(f"{c}_{side}" for c in ("member", "size", "own", "room"))) for side in "ab")
-        fits = (F.col("a") < F.col("b")) & ((100 + percent) * F.least("room_a", "room_b") >= percent * (F.col("size_a") + F.col("size_b")))
-        open_pairs = (
-            first.join(second, "token")
-            .where(fits)
-            .groupBy("a", "b", *(f"{c}_{side}" for side in "ab" for c in ("member", "size", "own")))
-            .agg(F.count("*").alias("lists"))
-            .where(F.col("lists") >= shared)
-            .join(open_groups, ["a", "b"])
-            .where(can_share("a", "b"))
-            .where("member_a <> a or member_b <> b")
-            .select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
-            .distinct()
-        )
-        more = stored(_overlaps(open_pairs, texts, shingle_words).where(similar).select("a", "b"), "follower_links")
+        can_share = (100 + percent) * (F.col("common") + F.col("own_a") + F.col("own_b")) >= percent * (F.col("size_a") + F.col("size_b"))
+        open_groups = apart.join(groups.toDF("a", "size_a", "own_a"), "a").join(groups.toDF("b", "size_b", "own_b"), "b").where(can_share)
+        crowds = components(open_groups.select("a", "b"))
+        pairs = members.join(crowds, F.col("lead") == F.col("node")).select(F.col("member").alias("a"), F.col("component").alias("b")).distinct()
+        compared = stored(_differences(pairs, texts, levels, shingle_words, percent), "differences")
+        alike = _alike_pairs(compared, joined, similar, percent)
+        more = _overlaps(alike, texts, shingle_words).where(similar).select("a", "b")
+        more = stored(more.unionByName(compared.where(similar & (F.col("a") != F.col("b"))).select("a", "b")), "follower_links")
         if not more.isEmpty():
             joined = components(links.unionByName(more))
 

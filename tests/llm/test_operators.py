@@ -91,6 +91,24 @@ def test_set_links_match_all_pairs(spark, percent, length):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_links_in_a_crowd_of_copies_around_the_threshold(spark):
+    """Copies of one made-up text, each changed in places, so that some pairs are just similar and most are not."""
+    pick = random.Random(11)
+    first, texts = [f"w{i}" for i in range(120)], []
+    for _ in range(250):
+        words = list(pick.choice(texts).split(" ") if texts and pick.random() < 0.3 else first)
+        for _ in range(pick.choice([1, 2, 3, 4])):
+            words[pick.randrange(120)] = f"new{pick.randrange(60)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(words_of, texts)]
+    lowest = list(range(len(sets)))
+    near = [[j for j, b in enumerate(sets) if 100 * len(a & b) >= 85 * len(a | b)] for a in sets]
+    while lowest != (lower := [min(lowest[j] for j in around) for around in near]):
+        lowest = lower
+    assert 20 < len(set(lowest)) < 200
+    assert {r.doc_id: r.component_id for r in link_sets(table(spark, texts), shingle_words=4, percent=85).collect()} == dict(enumerate(lowest))
+
+
 def test_vector_links_match_all_pairs(spark):
     pick = np.random.default_rng(3)
     centres = pick.normal(size=(30, 16))
