@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.functions.bands import delinquency_bucket
-from lendscope.functions.casts import MONEY_TOTAL
 from lendscope.functions.measures import count_where, money_total, positive_total, row_count, total_or_zero
 from lendscope.operators import history, staging
 from lendscope.session import checkpoint_root
@@ -174,42 +173,54 @@ def finish_bureau_rollup(stored: DataFrame) -> DataFrame:
 # Incremental merge of payment batches into a stored rollup (batch API).
 
 LEDGER = "_applied_batches"
+LEDGER_SCHEMA = "batch_id string, done boolean"
+LAST_BATCH = "last_batch"
+
+
+def _note_batch(spark: SparkSession, ledger_dir: str, batch_id: str, done: bool) -> None:
+    spark.createDataFrame([(batch_id, done)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
 
 
 def merge_payment_batch(spark: SparkSession, table_dir: str, raw_batch: DataFrame, batch_id: str) -> bool:
     """Merge one batch of raw payment records into the stored per-applicant sums.
 
     Touched applicants get their stored sums plus the batch's sums; untouched
-    applicants keep their rows; new applicants are inserted. A ledger of
-    applied batch ids makes a repeated batch a no-op. Returns whether the
+    applicants keep their rows; new applicants are inserted. Returns whether the
     batch was applied.
+
+    A batch counts once, however often it is merged. A ledger notes when a batch
+    starts and when it is done, and a batch that is done is skipped. Each row names
+    the last batch it holds, so merging a stopped batch again leaves alone the rows
+    that have it already. Until that is done, other batches are refused.
     """
     ledger_dir = f"{table_dir.rstrip('/')}/{LEDGER}"
-    ledger = read_if_stored(spark, ledger_dir, "batch_id string")
-    if ledger is not None and not ledger.where(F.col("batch_id") == batch_id).isEmpty():
-        return False
+    ledger = read_if_stored(spark, ledger_dir, LEDGER_SCHEMA)
+    if ledger is not None:
+        # Entries without a state were written once their batch was done.
+        batches = ledger.groupBy("batch_id").agg(F.max(F.coalesce("done", F.lit(True))).alias("done"))
+        if not batches.where((F.col("batch_id") == batch_id) & F.col("done")).isEmpty():
+            return False
+        stopped = batches.where((F.col("batch_id") != batch_id) & ~F.col("done")).first()
+        if stopped:
+            raise ValueError(f"batch {stopped.batch_id} was stopped before it was done; merge it again first")
+    _note_batch(spark, ledger_dir, batch_id, done=False)
     rows_dir = f"{table_dir.rstrip('/')}/rows"
-    sums = installment_state(staging.stg_installments(raw_batch))
+    sums = installment_state(staging.stg_installments(raw_batch)).withColumn(LAST_BATCH, F.lit(batch_id))
     stored = read_if_stored(spark, rows_dir, sums.schema)
     if stored is not None:
-        old = stored.join(sums.select("application_id"), "application_id", "left_semi")
-        cols = ["installment_count", "late_payment_count", "late_days_total", "total_shortfall"]
-        both = sums.alias("b").join(old.alias("o"), "application_id", "left")
-        sums = both.select(
-            "application_id",
-            *[
-                (F.coalesce(F.col(f"b.{c}"), F.lit(0)) + F.coalesce(F.col(f"o.{c}"), F.lit(0))).alias(c)
-                if c != "late_days_total"
-                else F.when(F.col(f"b.{c}").isNull() & F.col(f"o.{c}").isNull(), F.lit(None).cast("long"))
-                .otherwise(F.coalesce(F.col(f"b.{c}"), F.lit(0)) + F.coalesce(F.col(f"o.{c}"), F.lit(0)))
-                .alias(c)
-                for c in cols
-            ],
-        ).withColumn("total_shortfall", F.col("total_shortfall").cast(MONEY_TOTAL))
+        held = F.col(f"o.{LAST_BATCH}").eqNullSafe(batch_id)
+
+        def total(column: str) -> Column:
+            """Stored plus new; null only if both are."""
+            new, old = F.col(f"b.{column}"), F.col(f"o.{column}")
+            added = F.coalesce(new + old, new, old)
+            return F.when(held, old).otherwise(added).cast(sums.schema[column].dataType).alias(column)
+
+        totals = [total(c) for c in sums.columns if c not in ("application_id", LAST_BATCH)]
+        both = sums.alias("b").join(stored.alias("o"), F.col("b.application_id").eqNullSafe(F.col("o.application_id")), "left")
+        sums = both.select("b.application_id", *totals, F.col(f"b.{LAST_BATCH}").alias(LAST_BATCH))
     upsert_by_key(sums, rows_dir, "application_id")
-    spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.StringType())])).write.mode(
-        "append"
-    ).parquet(ledger_dir)
+    _note_batch(spark, ledger_dir, batch_id, done=True)
     return True
 
 

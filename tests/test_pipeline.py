@@ -93,3 +93,29 @@ def test_upsert_batches_equal_batch_and_repeat_counts_once(spark, sample, scratc
     stored = rollups.stored_installment_rollup(spark, scratch_dir)
     batch = jobs.installment_rollup(spark, sample)
     assert stored.exceptAll(batch).count() == 0 and batch.exceptAll(stored).count() == 0
+
+
+def test_batch_stopped_after_its_rows_counts_once(spark, sample, scratch_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{sample}/installments_payments.parquet")
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
+    note = rollups._note_batch
+
+    def stop_at_end(spark, ledger_dir, batch_id, done):
+        if done:
+            raise KeyboardInterrupt
+        note(spark, ledger_dir, batch_id, done)
+
+    rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 0), "b0")
+    with monkeypatch.context() as patch:
+        patch.setattr(rollups, "_note_batch", stop_at_end)
+        with pytest.raises(KeyboardInterrupt):
+            rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 1), "b1")
+    with pytest.raises(ValueError, match="b1 was stopped"):
+        rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 2), "b2")
+    for i in (1, 2):
+        assert rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == i), f"b{i}")
+    stored = rollups.stored_installment_rollup(spark, scratch_dir)
+    batch = jobs.installment_rollup(spark, sample)
+    assert stored.exceptAll(batch).count() == 0 and batch.exceptAll(stored).count() == 0
