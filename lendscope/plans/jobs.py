@@ -26,6 +26,25 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return build.publish_table(df, "credit", name, work_location(df.sparkSession, name))
 
 
+def _written(relations: dict[str, DataFrame], columns: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The relations, those in ``columns`` written once with just these columns.
+
+    Checks read a relation several times. Reading it back also lets Spark count each key where
+    its rows lie; straight after a join, all rows of a key are in one task.
+    """
+    out = dict(relations)
+    for name, wanted in columns.items():
+        df = relations[name].select(*wanted)
+        path = work_location(df.sparkSession, name)
+        df.write.parquet(path)
+        out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return out
+
+
+# Relations that a join or an aggregation makes, so reading them again is costly.
+DERIVED = ("fct_bureau_credits", "fct_installments", "credit_history_risk")
+
+
 # Staging, dimension and facts
 
 
@@ -328,6 +347,7 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _model(spark, data_dir)
     rel = m.relations()
     rel["installments_payments"] = m.raw.payments
+    rel = _written(rel, {name: ["application_id"] for name in ("fct_bureau_credits", "fct_installments")})
     checks = [
         ("bureau", "SK_ID_CURR", "application_train", "SK_ID_CURR"),
         ("installments_payments", "SK_ID_CURR", "application_train", "SK_ID_CURR"),
@@ -370,7 +390,8 @@ def mart_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build's 35 declared data tests with their failure counts."""
-    return quality.run_data_tests(_model(spark, data_dir).relations())
+    tested = {name: sorted({c for t in quality.DATA_TESTS if t.relation == name for c in t.columns}) for name in DERIVED}
+    return quality.run_data_tests(_written(_model(spark, data_dir).relations(), tested))
 
 
 def raw_value_losses(spark: SparkSession, data_dir: str) -> DataFrame:
