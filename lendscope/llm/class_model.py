@@ -15,8 +15,8 @@ END = np.uint64(0x656E64)
 GROUPS, OWN_CLASSES = 23, 8
 CLASSES = 1 + OWN_CLASSES + GROUPS
 
-#: Rows of hashed context features.
-ROWS = 2**13
+#: Ways in which the last three words can be spelled; a group more stands for no word.
+SPELLINGS = (GROUPS + 1) ** 3
 
 #: Words in one step of training.
 STEP_WORDS = 4096
@@ -46,16 +46,29 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(values, groups, offsets)
 
 
-def contexts(tokens: Tokens) -> np.ndarray:
-    """Feature rows of each word's context: the word before, the one before that, and how the last three are spelled."""
+def joined(parts: list[Tokens]) -> Tokens:
+    """Several runs of texts as one."""
+    ends = np.cumsum([0, *(len(x.values) for x in parts)])
+    offsets = [x.offsets[1:] + end for x, end in zip(parts, ends, strict=False)]
+    return Tokens(np.concatenate([x.values for x in parts]), np.concatenate([x.groups for x in parts]), np.concatenate([[0], *offsets]))
+
+
+def contexts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each word's context: the word before, the one before that, and how the last three are spelled.
+
+    Returns a key for every feature that the texts can have, the same in all texts, and for each
+    word the places of its three features among these keys.
+    """
     n = len(tokens.values)
+    words, place = np.unique(tokens.values, return_inverse=True)
     since = np.arange(n) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
-    back = [np.where(since >= k, np.roll(tokens.values, k), END) for k in (1, 2)]
+    end = np.searchsorted(words, END)
+    back = [np.where(since >= k, np.roll(place, k), end) for k in (1, 2)]
     spelled = np.zeros(n, np.int64)
     for k in (1, 2, 3):
         spelled = spelled * (GROUPS + 1) + np.where(since >= k, np.roll(tokens.groups, k) + 1, 0)
-    found = [back[0], back[1] + np.uint64(1), spelled.astype(np.uint64)]
-    return np.stack([(mix(x) % np.uint64(ROWS)).astype(np.int64) for x in found])
+    keys = mix(np.concatenate([words, words + np.uint64(1), np.arange(SPELLINGS, dtype=np.uint64)]))
+    return keys, np.stack([back[0], len(words) + back[1], 2 * len(words) + spelled])
 
 
 def classes(tokens: Tokens, own: np.ndarray) -> np.ndarray:
@@ -77,9 +90,8 @@ def log_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
-def train(weights: np.ndarray, seen: np.ndarray, tokens: Tokens, own: np.ndarray, rate: float) -> None:
+def train(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
     """Gradient steps over all words, in place; ``seen`` counts how often each row was used, which shortens its steps."""
-    rows, target = contexts(tokens), classes(tokens, own)
     for start in range(0, len(target), STEP_WORDS):
         part, wanted = rows[:, start : start + STEP_WORDS], target[start : start + STEP_WORDS]
         wrong = np.exp(log_shares(weights, part))
@@ -93,11 +105,10 @@ def train(weights: np.ndarray, seen: np.ndarray, tokens: Tokens, own: np.ndarray
             weights[used] -= np.add.reduceat(wrong[order], first, axis=0) * (rate / np.sqrt(seen[used] * times))[:, None].astype(np.float32)
 
 
-def log10_classes(weights: np.ndarray, tokens: Tokens, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word, and the logarithm to base 10 of the class's probability in its context."""
-    rows, target = contexts(tokens), classes(tokens, own)
+def log10_classes(weights: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Logarithm to base 10 of the probability of each word's class in its context."""
     found = np.empty(len(target))
     for start in range(0, len(target), STEP_WORDS):
         part = target[start : start + STEP_WORDS]
         found[start : start + len(part)] = log_shares(weights, rows[:, start : start + STEP_WORDS])[np.arange(len(part)), part]
-    return target, found / np.log(10)
+    return found / np.log(10)

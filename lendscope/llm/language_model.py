@@ -5,9 +5,12 @@ n-gram and skip features, times its share of the class. Within a class the model
 features are the words themselves, for which the best weights are their smoothed counts; so
 that factor is counted, and the other one is trained.
 
-Training goes in rounds over different documents. In each, every task takes the weights so
-far, makes gradient steps over its own part of the corpus, and returns the changes. Spark
-averages them per feature, by how often each task saw it.
+Every context seen in training has weights of its own, so they grow with the corpus and stay in
+a table. Texts are handled in blocks, and each block is joined with the weights of its contexts.
+
+Training goes in rounds over different documents. In each, every block takes the weights so
+far, makes gradient steps over its own texts, and returns the changes. Spark averages them per
+feature, by how often each block saw it. The weights of a feature are the sum over all rounds.
 
 Counts of frequent words, a table of fixed size, go to all tasks. Rare words of a document are
 joined with the full counts by a shuffle.
@@ -16,23 +19,28 @@ joined with the full counts by a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.class_model import CLASSES, END, OWN_CLASSES, ROWS, Tokens, log10_classes, tokens_of, train
+from lendscope.llm.class_model import CLASSES, END, OWN_CLASSES, Tokens, classes, contexts, joined, log10_classes, tokens_of, train
 from lendscope.llm.stored import per_batch, stored, text_rows
 from lendscope.llm.words import texts_of
 
 #: Words whose counts every task gets.
 FREQUENT_WORDS = 2**17
 
-#: Parts in which tasks return the changes of the weights.
-PARTS = 32
+#: Bytes of text in a block; a longer text is a block of its own.
+BLOCK_BYTES = 2**25
+
+#: Weights of a context are one number of two bytes for each class.
+WEIGHTS = "key long, seen long, weights binary"
 
 RATE = 1.0
 
@@ -41,7 +49,7 @@ RATE = 1.0
 class LanguageModel:
     """Weights and counts by which texts are scored."""
 
-    weights: np.ndarray
+    weights: DataFrame
     own: np.ndarray
     frequent: np.ndarray
     frequent_counts: np.ndarray
@@ -64,49 +72,102 @@ def _count(rows: DataFrame) -> DataFrame:
     return stored(found.groupBy("word", "spelled").agg(F.sum("n").alias("n")), "word_counts")
 
 
-def _round(rows: DataFrame, weights: np.ndarray, seen: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights after one round of gradient steps over ``rows``, and how often each feature was seen so far."""
-    shared = rows.sparkSession.sparkContext.broadcast((weights, seen, own))
-    size = ROWS // PARTS
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of the block of neighbouring texts that each belongs to."""
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, times, own = shared.value
-        after, count = before.copy(), times.copy()
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for texts in texts_of(batch.column("text")):
-                train(after, count, tokens_of(texts), own, RATE)
-        count = count - times
-        if count.any():
-            change = (after - before) * count[:, None]
-            yield parts((i, change[i * size : (i + 1) * size], count[i * size : (i + 1) * size]) for i in range(PARTS))
-
-    def parts(found) -> pa.RecordBatch:
-        names, changes, counts = zip(*((i, a.astype(np.float64).tobytes(), b.tobytes()) for i, a, b in found), strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(changes, pa.binary()), pa.array(counts, pa.binary())], names=["part", "change", "seen"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            ends = done + np.cumsum(sizes)
+            yield batch.append_column("block", pa.array(first + (ends - sizes) // BLOCK_BYTES))
+            done = int(ends[-1]) if len(ends) else done
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return stored(rows.mapInArrow(number, f"id {id_type}, text binary, block long"), "text_blocks")
+
+
+def _tokens(texts: pa.ChunkedArray) -> Tokens:
+    return joined([tokens_of(x) for chunk in texts.chunks for x in texts_of(chunk)])
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    """Weights of each row of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, CLASSES).astype(np.float32)
+
+
+def _weight_rows(keys: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    data = np.ascontiguousarray(weights, np.float16)
+    offsets = np.arange(len(keys) + 1, dtype=np.int32) * (2 * CLASSES)
+    column = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen.astype(np.int64)), column], names=["key", "seen", "weights"])
+
+
+def _placed(keys: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the contexts ``keys`` and how often they were seen, from the rows joined to a block."""
+    weights, seen = np.zeros((len(keys), CLASSES), np.float32), np.ones(len(keys))
+    order = np.argsort(keys)
+    ranked = keys[order]
+    for batch in found.to_batches():
+        place = order[np.searchsorted(ranked, batch.column("key").to_numpy().view(np.uint64))]
+        np.add.at(weights, place, _vectors(batch.column("weights")))
+        np.add.at(seen, place, batch.column("seen").to_numpy())
+    return weights, seen
+
+
+def _with_weights(rows: DataFrame, weights: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``work`` with the texts of each block and the weights of all contexts in them."""
+
+    def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        blocks, found = batch.column("block").to_numpy(), []
+        for block in np.unique(blocks):
+            keys, places = contexts(_tokens(pa.chunked_array([batch.column("text").filter(pa.array(blocks == block))])))
+            keys = keys[np.bincount(places.ravel(), minlength=len(keys)) > 0]
+            found.append((np.full(len(keys), block), keys.view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["block", "key"])
+
+    keys = rows.select("block", "text").mapInArrow(per_batch(needed), "block long, key long").distinct()
+    return rows.groupBy("block").cogroup(keys.join(weights, "key").groupBy("block")).applyInArrow(work, schema)
+
+
+def _round(rows: DataFrame, weights: DataFrame, own: np.ndarray) -> DataFrame:
+    """Changes of the weights by one round of gradient steps over ``rows``, and how often each feature was seen in it."""
+
+    def learn(texts: pa.Table, found: pa.Table) -> pa.Table:
+        if not len(texts):
+            return pa.Table.from_batches([_weight_rows(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, CLASSES)))])
+        tokens = _tokens(texts["text"])
+        keys, places = contexts(tokens)
+        before, times = _placed(keys, found)
+        after, count = before.copy(), times.copy()
+        train(after, count, places, classes(tokens, own), RATE)
+        used = count > times
+        return pa.Table.from_batches([_weight_rows(keys[used], (count - times)[used], (after - before)[used])])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, seen, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, CLASSES))
         for batch in batches:
-            for part, change, count in zip(batch.column("part").to_pylist(), batch.column("change"), batch.column("seen"), strict=True):
-                old = sums.get(part, (0, 0))
-                sums[part] = old[0] + np.frombuffer(change.as_buffer()).reshape(size, CLASSES), old[1] + np.frombuffer(count.as_buffer())
-        if sums:
-            yield parts((i, *x) for i, x in sums.items())
-
-    schema = "part int, change binary, seen binary"
-    weights, seen = weights.copy(), seen.copy()
+            if not batch.num_rows:
+                continue
+            count = batch.column("seen").to_numpy()
+            keys, seen = np.append(keys, batch.column("key").to_numpy()), np.append(seen, count)
+            sums = np.concatenate([sums, _vectors(batch.column("weights")) * count[:, None]])
+            first = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+            keys, seen, sums = keys[first], np.add.reduceat(seen, first), np.add.reduceat(sums, first, axis=0)
+            # The next batch may go on with the last key.
+            yield _weight_rows(keys[:-1], seen[:-1], sums[:-1] / seen[:-1, None])
+            keys, seen, sums = keys[-1:], seen[-1:], sums[-1:]
+        if len(keys):
+            yield _weight_rows(keys, seen, sums / seen[:, None])
+
     # Sorted, so that sums don't depend on which task ended first.
-    changes = rows.select("text").mapInArrow(learn, schema).repartition(PARTS, "part").sortWithinPartitions("part", "seen", "change")
-    for row in changes.mapInArrow(add, schema).collect():
-        count, own_rows = np.frombuffer(row.seen), slice(row.part * size, (row.part + 1) * size)
-        weights[own_rows] += np.frombuffer(row.change).reshape(size, CLASSES) / np.maximum(count, 1)[:, None]
-        seen[own_rows] += count
-    return weights, seen
+    changes = _with_weights(rows, weights, learn, WEIGHTS).repartition("key").sortWithinPartitions("key", "seen", "weights")
+    return stored(changes.mapInArrow(average, WEIGHTS), "context_weights")
 
 
 def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2) -> LanguageModel:
     """Count all words of ``documents`` and train the class model on all of them, a part in each round."""
-    rows = text_rows(documents, id_column, text_column)
+    rows = _in_blocks(text_rows(documents, id_column, text_column))
     counts = _count(rows)
     most = counts.where(F.col("word") != int(END)).orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).toArrow()
     words, n = most["word"].to_numpy().view(np.uint64), most["n"].to_numpy()
@@ -123,10 +184,10 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
         # The end and the most frequent words are classes of their own and leave those of their spelling.
         sizes[1 + OWN_CLASSES + row.spelled] -= row.n + 1
 
-    weights, seen = np.zeros((ROWS, CLASSES), np.float32), np.ones(ROWS)
+    weights = documents.sparkSession.createDataFrame([], WEIGHTS).where(F.lit(False))
     for turn in range(rounds):
         part = rows.where(F.pmod(F.xxhash64(F.octet_length("text"), "id"), F.lit(rounds)) == turn)
-        weights, seen = _round(part, weights, seen, own)
+        weights = weights.unionByName(_round(part, weights, own))
     return LanguageModel(weights, own, words[order], n[order], sizes, tokens, distinct, counts)
 
 
@@ -137,37 +198,35 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
     ``train_tokens``, ``base_score`` (by smoothed counts alone) and ``score`` (by the model).
     A null or blank text is just its end. Null ids and repeated rows are scored like others.
     """
-    rows = text_rows(documents, id_column, text_column)
+    rows = _in_blocks(text_rows(documents, id_column, text_column))
     id_type = rows.schema["id"].dataType.simpleString()
-    table = (model.weights, model.own, model.frequent, model.frequent_counts, model.class_sizes)
+    table = (model.own, model.frequent, model.frequent_counts, model.class_sizes)
     shared = documents.sparkSession.sparkContext.broadcast(table)
 
-    def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        weights, own, frequent, frequent_counts, class_sizes = shared.value
-        parts, rare, sizes = [], [], []
-        for texts in texts_of(batch.column("text")):
-            tokens: Tokens = tokens_of(texts)
-            text = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
-            found, chance = log10_classes(weights, tokens, own)
-            known = np.zeros(len(text), np.int64)
-            if len(frequent):
-                place = np.minimum(np.searchsorted(frequent, tokens.values), len(frequent) - 1)
-                known = np.where(frequent[place] == tokens.values, frequent_counts[place], 0)
-            counted = (known > 0) | (tokens.values == END)
-            shares = found > OWN_CLASSES
-            chance = chance - np.where(shares, np.log10(class_sizes[found] + 1), 0)
-            logs = np.where(counted & (tokens.values != END), np.log10(known + 1), 0)
-            sums = [np.bincount(text, x, len(texts)) for x in (counted & (tokens.values != END), logs, chance + np.where(shares, logs, 0))]
-            parts.append([np.diff(tokens.offsets), sums[0].astype(np.int64), *sums[1:]])
-            rare.append(tokens.values[~counted])
-            sizes.append(np.bincount(text[~counted], minlength=len(texts)))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.concatenate(sizes))), pa.int32()), pa.array(np.concatenate(rare).view(np.int64)))
-        columns = [pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)]
-        return pa.RecordBatch.from_arrays([batch.column("id"), *columns, lists], names=["id", "n_tokens", "n_known", "logs", "chance", "rare"])
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        own, frequent, frequent_counts, class_sizes = shared.value
+        tokens = _tokens(texts["text"])
+        text = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
+        keys, places = contexts(tokens)
+        target = classes(tokens, own)
+        chance = log10_classes(_placed(keys, found)[0], places, target)
+        known = np.zeros(len(text), np.int64)
+        if len(frequent):
+            place = np.minimum(np.searchsorted(frequent, tokens.values), len(frequent) - 1)
+            known = np.where(frequent[place] == tokens.values, frequent_counts[place], 0)
+        counted = (known > 0) | (tokens.values == END)
+        shares = target > OWN_CLASSES
+        chance = chance - np.where(shares, np.log10(class_sizes[target] + 1), 0)
+        logs = np.where(counted & (tokens.values != END), np.log10(known + 1), 0)
+        sums = [np.bincount(text, x, len(texts)) for x in (counted & (tokens.values != END), logs, chance + np.where(shares, logs, 0))]
+        sizes = np.bincount(text[~counted], minlength=len(texts))
+        rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(tokens.values[~counted].view(np.int64)))
+        columns = [np.diff(tokens.offsets), sums[0].astype(np.int64), *sums[1:]]
+        return pa.table([texts["id"], *map(pa.array, columns), rare], names=["id", "n_tokens", "n_known", "logs", "chance", "rare"])
 
     schema = f"id {id_type}, n_tokens long, n_known long, logs double, chance double, rare array<long>"
     # Rows are numbered as they are written, so each keeps its number however often it is read.
-    partial = stored(rows.mapInArrow(per_batch(score), schema).withColumn("row", F.monotonically_increasing_id()), "partial_scores")
+    partial = stored(_with_weights(rows, model.weights, score, schema).withColumn("row", F.monotonically_increasing_id()), "partial_scores")
     rare = partial.select("row", F.explode("rare").alias("rare")).groupBy("row", "rare").agg(F.count("*").alias("times"))
     found = (
         rare.join(model.counts, F.col("rare") == F.col("word"))

@@ -216,6 +216,18 @@ def test_scores_follow_counts_and_beat_them(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_every_context_keeps_what_followed_it(spark):
+    # Invented words, each always followed by the same one of two answers.
+    pick = random.Random(12)
+    answers = {f"q{i}": pick.choice(["yes", "no"]) for i in range(30_000)}
+    asked = [pick.sample(sorted(answers), 300) for _ in range(600)]
+    model = fit_language_model(table(spark, [" ".join(f"{w} {answers[w]}" for w in words) for words in asked]))
+    words = sorted({w for words in asked for w in words})[:2000]
+    scores = {r.doc_id: r.score for r in score_texts(table(spark, [f"{w} {a}" for w in words for a in ("yes", "no")]), model).collect()}
+    right = sum((scores[2 * i] > scores[2 * i + 1]) == (answers[w] == "yes") for i, w in enumerate(words))
+    assert right >= 0.95 * len(words)
+
+
 def test_votes_tell_held_out_texts_apart(spark):
     texts = [t.upper().replace(" ", "!! ") if i % 4 == 0 else t for i, t in enumerate(made_up(9, 200))]
     documents = table(spark, texts)
