@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.archives import read_archive, write_archive
+from lendscope.llm.benchmark_overlap import benchmark_overlap
 from lendscope.llm.language_model import fit_language_model, score_texts
+from lendscope.llm.middle_spans import move_middles, restored_text
 from lendscope.llm.mixing import mix_sources
 from lendscope.llm.neighbour_votes import fit_votes, score_documents
 from lendscope.llm.pieces import encode_pieces, encoding_digests
@@ -17,6 +19,7 @@ from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
 from lendscope.llm.stored import table
 from lendscope.llm.toxicity import fit_toxicity_chain, score_toxicity
+from lendscope.llm.vector_codes import encode_vectors, fit_codebooks
 from lendscope.llm.vector_links import link_vectors
 from lendscope.session import work_location
 
@@ -84,3 +87,31 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scored = score_texts(documents, fit_language_model(documents.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the words and benchmark items that they share in runs of ten words."""
+    found = benchmark_overlap(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document with its middle lines moved to the end, and of the text restored from that."""
+    moved = move_middles(table(spark, data_dir, "documents"))
+    restored = restored_text(F.col("form"), F.col("output"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(restored).alias("restored_sha256"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with its error and a digest of the codebooks."""
+    vectors = table(spark, data_dir, "embeddings")
+    books = fit_codebooks(vectors)
+    return encode_vectors(vectors, books).withColumn("codebooks_sha256", F.lit(books.digest()))

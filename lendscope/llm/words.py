@@ -114,11 +114,11 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _weights(len(sums))[1][starts])
 
 
-def words_of(texts: Texts, lower: bool = False, sums: np.ndarray | None = None) -> Words:
-    """Cut texts into words; ``lower`` reads A-Z as a-z."""
+def words_of(texts: Texts, lower: bool = False, sums: np.ndarray | None = None, breaks: np.ndarray = SPACES) -> Words:
+    """Cut texts into words at the bytes marked in ``breaks``; ``lower`` reads A-Z as a-z."""
     data = _LOWER[texts.data] if lower else texts.data
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~breaks[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     # A text's end also ends a word, even where the next text begins with one.
