@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.stored import per_batch
+from lendscope.llm.stored import keyed_rows, per_batch
 from lendscope.llm.words import Texts, words_of
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -94,6 +94,7 @@ def mix_sources(
     block_words: int = 16,
     shard_documents: int = 4096,
     seed: int = 17,
+    key_column: str | None = None,
 ) -> DataFrame:
     """What each document gives to the mix, one row per input row.
 
@@ -103,18 +104,22 @@ def mix_sources(
     shard, ``[0, wrapped_to)``. All of it depends only on the rows and the seed.
 
     A null text has size 0 and gives nothing. A null source is a source of its own. Repeated
-    rows count each for itself, and rows with a null id are taken like others.
+    rows count each for itself, and rows with a null id are taken like others. ``key_column``
+    names a column to return as ``key``, by which a row can be found again.
     """
     rows = documents.select(
         F.col(id_column).alias("id"),
         F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        (F.col(key_column) if key_column else F.lit(None).cast("long")).alias("key"),
     )
+    # Rows without an id are dealt by what else is known of them, not all to one shard.
+    dealt = lambda seed: F.when(F.col("id").isNotNull(), F.xxhash64("id", F.lit(seed))).otherwise(F.xxhash64("size", "key", F.lit(seed)))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     sources = apportion(source_targets(sizes, weights, share, max_repeats), block_words)
     sources = sources.withColumn("shards", F.ceil(F.col("documents") / shard_documents)).withColumnRenamed("source", "name")
     placed = rows.join(sources, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "shard", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("shards"))
+        "shard", F.pmod(dealt(seed), F.col("shards"))
     )
 
     by_shard = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -136,7 +141,7 @@ def mix_sources(
             (F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.col("shard_size"))).alias("first"),
         )
     )
-    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
+    seeded = Window.partitionBy("source", "shard").orderBy(dealt(seed + 1), "id", "size", "key")
     ends = placed.withColumn("end", F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     begin, end = F.col("end") - F.col("size"), F.col("end")
     last = F.col("first") + F.col("rest")
@@ -147,23 +152,27 @@ def mix_sources(
         .withColumn("wrapped_to", F.greatest(F.least(last - F.col("shard_size"), end) - begin, F.lit(0)))
     )
     whole = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("copies", "from_word", "to_word", "wrapped_to")]
-    return found.select(F.col("id").alias(id_column), "size", "source_size", "target", *whole).withColumn(
+    return found.select(F.col("id").alias(id_column), "size", "source_size", "target", *whole, *(["key"] if key_column else [])).withColumn(
         "taken", F.col("copies") * F.col("size") + F.col("to_word") - F.col("from_word") + F.col("wrapped_to")
     )
 
 
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings) -> DataFrame:
+def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **settings) -> DataFrame:
     """The mix itself: the columns of ``documents``, a row for each time that a text or a part of it is taken.
 
-    ``settings`` go to :func:`mix_sources`. Ids are expected to be unique here; rows with a
-    null id are left out, because a take can't be matched to them.
+    ``settings`` go to :func:`mix_sources`. Each row counts by itself, whatever its id; equal
+    rows get the takes of all of them.
     """
-    takes = mix_sources(documents, id_column, text_column, **settings).where("taken > 0")
-    takes = takes.select(F.col(id_column).alias("take_id"), "copies", "from_word", "to_word", "wrapped_to").dropDuplicates(["take_id"])
+    keyed = keyed_rows(documents)
+    own = {"id": id_column, "text": text_column, "source": source_column}
+    sized = keyed.select("key", *(F.col(f"row.`{c}`").alias(name) for name, c in own.items()))
+    takes = mix_sources(sized, "id", key_column="key", **settings).where("taken > 0").select(F.col("key").alias("take_key"), "copies", "from_word", "to_word", "wrapped_to")
     names = documents.columns
-    plain = documents.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(names)))
-    own_id, own_text = (f"c{names.index(c)}" for c in (id_column, text_column))
-    joined = plain.join(takes, F.col(own_id) == F.col("take_id")).drop("take_id")
+    joined = keyed.dropDuplicates(["key"]).join(takes, F.col("key") == F.col("take_key"))
+    own_text = f"c{names.index(text_column)}"
+    plain = [F.col(f"row.`{c}`").alias(f"c{i}") for i, c in enumerate(names)]
+    joined = joined.select(*plain, "copies", "from_word", "to_word", "wrapped_to")
+    schema = joined.select(*(f"c{i}" for i in range(len(names)))).schema
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, texts = [], []
@@ -182,4 +191,4 @@ def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column
         columns = [pa.array(texts, field.type) if field.name == own_text else out.column(field.name) for field in out.schema]
         return pa.RecordBatch.from_arrays(columns, names=out.schema.names).select([f"c{i}" for i in range(len(names))])
 
-    return joined.mapInArrow(per_batch(cut), plain.schema).toDF(*names)
+    return joined.mapInArrow(per_batch(cut), schema).toDF(*names)

@@ -21,10 +21,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from lendscope.llm.filters import bits_set, counted, passes, repeated_filter
+from lendscope.llm.filters import bit_filter, bits_set, counted, passes, repeated_filter
 from lendscope.llm.fm_index import Index
 from lendscope.llm.stored import per_batch, stored
 from lendscope.llm.words import Texts, Words, prefix_sums, run_hashes, span_hashes, texts_of, within_text, words_of
@@ -33,7 +35,10 @@ from lendscope.llm.words import Texts, Words, prefix_sums, run_hashes, span_hash
 ANCHOR_SHARE = 0.2
 
 #: Different repeated windows that one shard indexes.
-SHARD_WINDOWS = 400_000
+SHARD_WINDOWS = 200_000
+
+#: Bits of the filter of texts that have repeated windows, as a power of two.
+TEXT_FILTER_BITS = 25
 
 
 def _anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,15 +101,23 @@ def _repeated_in_shard(length: int):
 
 
 def remove_shared_passages(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = 50, shard_windows: int = SHARD_WINDOWS
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    window_words: int = 50,
+    shard_windows: int = SHARD_WINDOWS,
+    keep_spacing: bool = False,
 ) -> DataFrame:
     """Remove all words in windows of ``window_words`` words that stand anywhere else too, the same text included.
 
     Returns, for each input row, the id, ``n_words``, ``n_removed`` and ``kept_text``: the words
-    that are left, joined by one space. All windows are judged on the input. A null text has no
-    words. Repeated rows are copies of each other, whatever their id, and lose their shared words.
+    that are left, joined by one space. With ``keep_spacing``, a text that loses nothing is
+    returned as it is. All windows are judged on the input. A null text has no words. Repeated
+    rows are copies of each other, whatever their id, and lose their shared words.
+
+    The id may have any type, also a struct of other columns: it is only passed on.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
     context = documents.sparkSession.sparkContext
 
     def scan(work):
@@ -140,31 +153,37 @@ def remove_shared_passages(
         anchor, key, first = (pa.array(np.concatenate(x)) for x in zip(*columns, strict=True))
         if with_text:
             return pa.RecordBatch.from_arrays([anchor, key, pa.array(segments, pa.binary())], names=["anchor", "key", "segment"])
-        owner = pa.array(np.concatenate(owners))
-        return pa.RecordBatch.from_arrays([anchor, key, first, batch.column("id").take(owner), batch.column("text_key").take(owner)], names=["anchor", "key", "first", "id", "text_key"])
+        owner = batch.column("text_key").take(pa.array(np.concatenate(owners)))
+        return pa.RecordBatch.from_arrays([anchor, key, first, owner], names=["anchor", "key", "first", "text_key"])
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    # What is removed follows from the text alone, so texts are known by their fingerprint and size.
+    text_key = F.struct(F.xxhash64("text").alias("hash"), F.length("text").alias("size"))
+    keyed = rows.select("text", text_key.alias("text_key"))
     # Texts are cut twice: the shards need the words of each different segment once, the documents only its key.
     segments = rows.select("text").mapInArrow(per_batch(partial(cut, with_text=True)), "anchor long, key long, segment binary")
-    places = keyed.mapInArrow(per_batch(partial(cut, with_text=False)), f"anchor long, key long, first long, id {id_type}, text_key long")
+    places = keyed.mapInArrow(per_batch(partial(cut, with_text=False)), "anchor long, key long, first long, text_key struct<hash: long, size: int>")
     distinct = segments.groupBy("anchor", "key", "segment").agg(F.count("*").alias("copies"))
     shards = distinct.repartition(max(8, -(-bits_set(repeated_windows) // shard_windows)), "anchor")
     repeated = stored(shards.mapInArrow(_repeated_in_shard(window_words), "anchor long, key long, marks binary"), "repeated_segments")
 
-    spans = (
-        places.join(repeated, ["anchor", "key"])
-        .groupBy(F.col("id").alias("of_id"), F.col("text_key").alias("of_text"))
-        .agg(F.collect_set(F.struct("first", "marks")).alias("spans"))
-    )
+    spans = places.join(repeated, ["anchor", "key"]).groupBy(F.col("text_key").alias("of_text")).agg(F.collect_set(F.struct("first", "marks")).alias("spans"))
+    spans = stored(spans, "repeated_spans")
+    # Only texts that may have such spans are shuffled to meet them.
+    touched = context.broadcast(bit_filter(spans.select(F.col("of_text.hash").alias("value")), TEXT_FILTER_BITS))
+
+    def touched_rows(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(passes(touched.value, batch.column("text_hash").to_numpy()))
+
+    def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(touched_rows(batch))
 
     def strip(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts, removed, kept = [], [], []
-        spans = batch.column("spans")
+        counts, removed, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        spans = batch.column("spans") if "spans" in batch.schema.names else None
         for texts in texts_of(batch.column("text")):
             words = words_of(texts)
             gone = np.zeros(len(words.hashes), bool)
-            for i in range(len(texts)):
+            for i in range(len(texts)) if spans is not None else ():
                 for span in spans[texts.first + i].as_py() or ():
                     marks = np.unpackbits(np.frombuffer(span["marks"], np.uint8)).view(bool)
                     own = gone[words.offsets[i] + span["first"] : words.offsets[i + 1]][: len(marks)]
@@ -172,12 +191,21 @@ def remove_shared_passages(
             counts.append(words.counts)
             left = np.append(0, np.cumsum(~gone))[words.offsets]
             removed.append(words.counts - np.diff(left))
-            kept += _joined(texts.data, words.starts[~gone], words.ends[~gone], left)
+            own = _joined(texts.data, words.starts[~gone], words.ends[~gone], left)
+            if keep_spacing:
+                data = texts.data.tobytes()
+                own = [text if n else data[a:b] for text, n, a, b in zip(own, removed[-1], texts.offsets[:-1], texts.offsets[1:], strict=True)]
+            kept += own
         columns = [pa.array(np.concatenate(counts)), pa.array(np.concatenate(removed)), pa.array(kept, pa.binary())]
         return pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", "n_words", "n_removed", "kept_text"])
 
-    joined = keyed.join(spans, F.col("id").eqNullSafe(F.col("of_id")) & F.col("text_key").eqNullSafe(F.col("of_text")), "left")
-    found = joined.select("id", "text", "spans").mapInArrow(per_batch(strip), f"id {id_type}, n_words long, n_removed long, kept_text binary")
+    def pass_on(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return strip(batch.filter(pc.invert(touched_rows(batch))))
+
+    hashed = rows.select("id", "text", F.xxhash64("text").alias("text_hash"))
+    found_schema = StructType([rows.schema["id"], StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", BinaryType())])
+    met = hashed.mapInArrow(per_batch(pick), hashed.schema).withColumn("text_key", text_key).join(spans, F.col("text_key") == F.col("of_text"), "left")
+    found = met.select("id", "text", "spans").mapInArrow(per_batch(strip), found_schema).unionByName(hashed.mapInArrow(per_batch(pass_on), found_schema))
     return found.select(F.col("id").alias(id_column), "n_words", "n_removed", F.col("kept_text").cast("string").alias("kept_text"))
 
 

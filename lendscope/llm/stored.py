@@ -33,12 +33,26 @@ def text_rows(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """All columns as one struct ``row``, with a fingerprint of the whole row as ``key``.
+
+    Jobs that must find a row again join on the key: it is there for rows without an id, tells
+    apart rows that share one, and no column of the input can clash with the job's own.
+    """
+    columns = [df[name] for name in df.columns]
+    return df.select(F.xxhash64(*columns, *(column.isNull() for column in columns)).alias("key"), F.struct(*columns).alias("row"))
+
+
+#: Rows that a task works on at once.
+BATCH_ROWS = 2_000
+
+
 def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function of one Arrow batch as the iterator function that ``mapInArrow`` wants."""
+    """A function of one Arrow batch as the iterator function that ``mapInArrow`` wants; it gets a few rows at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                yield work(batch.slice(first, BATCH_ROWS))
 
     return run

@@ -30,7 +30,7 @@ _RUN_STEP = 0xD6E8FEB86659FD93
 _WEIGHTS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 #: Bytes of text handled by one numpy pass; a longer text is a pass of its own.
-PASS_BYTES = 2_000_000
+PASS_BYTES = 500_000
 
 
 def _weights(n: int) -> list[np.ndarray]:
