@@ -18,40 +18,52 @@ from lendscope.llm.pieces import encode_pieces
 from lendscope.llm.repetition import repetition_rules
 from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
-from lendscope.llm.stored import stored, table
-
-
-def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``ids``."""
-    return documents.join(ids.select(F.col("doc_id").alias("wanted")).distinct(), F.col("doc_id") == F.col("wanted"), "left_semi")
+from lendscope.llm.stored import keyed_rows, stored, table
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that are too short or mostly repeat themselves."""
-    return _only(docs, repetition_rules(docs).where("kept"))
+    """Leave out documents that are too short or mostly repeat themselves.
+
+    Each row is judged by its own text; a null text is too short.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return repetition_rules(rows, id_column="row").where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents, keep the one with the smallest id."""
-    return _only(docs, link_sets(docs, shingle_words=5, percent=80).where("doc_id = component_id"))
+    """Of each group of near-duplicate documents, keep one; of equal rows, one too.
+
+    Which one stays depends only on the rows. Ids play no part, so rows without an id and rows
+    that share one are documents like others. A text without words is like no other.
+    """
+    rows = keyed_rows(docs)
+    found = link_sets(rows.select("key", "row.text"), id_column="key", shingle_words=5, percent=80)
+    kept = found.where("key = component_id").select(F.col("key").alias("kept_key")).distinct()
+    return rows.dropDuplicates(["key"]).join(kept, F.col("key") == F.col("kept_key"), "left_semi").select("row.*")
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words that stand in several places; documents of which nothing is left go."""
-    cut = remove_shared_passages(docs).where("n_removed < n_words").select(F.col("doc_id").alias("cut_id"), "n_removed", "kept_text").dropDuplicates(["cut_id"])
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    kept = docs.join(cut, F.col("doc_id") == F.col("cut_id")).withColumn("text", text)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages of 50 words that stand in several places; documents of which nothing is left go.
+
+    A text without such passages stays as it is. Equal texts lose all that they share.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    cut = remove_shared_passages(docs.select(others, "text"), id_column="row", keep_spacing=True).where("n_removed < n_words")
+    own = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*(own.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents of all sources by their weights; a text that is taken several times has several rows."""
+    """Take documents of all sources by their weights; a text that is taken several times has several rows.
+
+    Rows without a source are a source of their own.
+    """
     mixed = mixed_documents(docs)
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Subword ids of every text."""
+    """Subword ids of every text; none for a null or empty one."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).select("doc_id", "ids")
 
 
