@@ -9,6 +9,8 @@ with a large share of all payment rows never reaches a single task whole.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +78,13 @@ def installment_sums(paid: DataFrame) -> DataFrame:
     )
 
 
+def merged_sums(parts: DataFrame, largest: Collection[str] = ()) -> DataFrame:
+    """Add up per-applicant sums of several sets of records; of the columns in ``largest``, take the largest value."""
+    columns = [field for field in parts.schema if field.name != "application_id"]
+    total = lambda field: (F.max if field.name in largest else F.sum)(field.name).cast(field.dataType).alias(field.name)
+    return parts.groupBy("application_id").agg(*map(total, columns))
+
+
 def finish_installment_rollup(sums: DataFrame) -> DataFrame:
     """Turn additive payment sums into the published rollup columns."""
     return sums.select(

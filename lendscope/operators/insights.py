@@ -22,7 +22,7 @@ from lendscope.functions.bands import (
     delinquency_bucket,
     rank_of,
 )
-from lendscope.functions.casts import MONEY_TOTAL, NOT_EMPLOYED_SENTINEL, safe_ratio, zero_fill
+from lendscope.functions.casts import MONEY, MONEY_TOTAL, NOT_EMPLOYED_SENTINEL, safe_ratio, zero_fill
 from lendscope.functions.measures import count_where, mean, rate, row_count, total_or_zero
 from lendscope.operators.history import banded_profile
 from lendscope.operators.marts import default_rate_report, order_report
@@ -479,6 +479,12 @@ def annuity_burden_bands(applications: DataFrame) -> DataFrame:
     return report.select("annuity_band", "applications", "defaults", "default_rate_pct")
 
 
+def debt_to_income(debt: Column, income: Column) -> Column:
+    """External debt relative to income, rounded like the other affordability ratios."""
+    # Quotients of wider decimals keep too few places.
+    return safe_ratio(debt.try_cast(MONEY), income, 3)
+
+
 def bureau_debt_to_income(applicants: DataFrame, bureau_roll: DataFrame) -> DataFrame:
     """External debt relative to income per income band, beside the raw debt and default %.
 
@@ -488,7 +494,7 @@ def bureau_debt_to_income(applicants: DataFrame, bureau_roll: DataFrame) -> Data
     debts = bureau_roll.select("application_id", "total_credit_debt")
     joined = applicants.join(debts, "application_id", "left").withColumn("external_debt", zero_fill(F.col("total_credit_debt")))
     return (
-        joined.withColumn("debt_to_income", safe_ratio(F.col("external_debt"), F.col("income_total"), 3))
+        joined.withColumn("debt_to_income", debt_to_income(F.col("external_debt"), F.col("income_total")))
         .groupBy("income_band")
         .agg(
             row_count().alias("applicants"),

@@ -42,19 +42,26 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, namespace: str, name: str, location: str) -> DataFrame:
-    """Write a Parquet table beside ``location`` and register it as ``namespace.name``.
+def publish_table(df: DataFrame, namespace: str, name: str, location: str, source: str = "parquet", **options: str) -> DataFrame:
+    """Write a table beside ``location`` and register it as ``namespace.name``.
 
-    Each run writes a folder of its own and only then points the name at it, so a run
-    that stops part-way leaves the earlier table readable.
+    Each run writes a folder of its own and then points the name at it in one step, so
+    readers always find a whole table: the earlier one until the new one is finished. Only a
+    table whose columns changed is registered anew, which takes two steps.
     """
     spark = df.sparkSession
-    location = f"{location}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(location)
+    full_name, location = f"{namespace}.{name}", f"{location}-{uuid.uuid4().hex[:12]}"
+    df.write.format(source).options(**options).save(location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
-    return spark.table(f"{namespace}.{name}")
+    columns = T.StructType([T.StructField(field.name, field.dataType) for field in df.schema])
+    if spark.catalog.tableExists(full_name):
+        known = [(field.name, field.dataType) for field in spark.table(full_name).schema]
+        if known == [(field.name, field.dataType) for field in columns]:
+            spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
+            return spark.table(full_name)
+        spark.sql(f"DROP TABLE {full_name}")
+    spark.catalog.createTable(full_name, path=location, source=source, schema=columns, **options)
+    return spark.table(full_name)
 
 
 def build_marts(
@@ -157,19 +164,6 @@ def load_raw_tables(
     return spark.createDataFrame(rows, schema)
 
 
-def export_csv(df: DataFrame, path: str, order_by: list, max_rows: int | None = None) -> int:
-    """Write all rows in order, or the first ``max_rows``, to one CSV file (a folder with one part).
-
-    Ordering with a limit is planned as a top-k, so no full sort of the mart
-    is needed; the capped result is small enough for one writer task.
-    """
-    capped = df.orderBy(*order_by)
-    if max_rows is not None:
-        capped = capped.limit(max_rows)
-    capped.coalesce(1).write.mode("overwrite").options(**csv_files.CSV_OPTIONS).csv(path)
-    return capped.count()
-
-
 def mart_order(name: str) -> list:
     """The published row order of each mart."""
     if name == "default_by_segment":
@@ -182,12 +176,28 @@ def mart_order(name: str) -> list:
 
 
 def export_marts_csv(
-    spark: SparkSession, mart_tables: Mapping[str, DataFrame], export_dir: str, max_rows: int | None = None
+    spark: SparkSession,
+    mart_tables: Mapping[str, DataFrame],
+    export_dir: str,
+    max_rows: int | None = None,
+    namespace: str = "credit_exports",
 ) -> DataFrame:
-    """Export each mart to ``export_dir/<mart>``; one row per mart with rows in mart and rows written."""
+    """Export each mart as one CSV file; one row per mart with rows in mart and rows written.
+
+    All rows are written in the mart's order, or the first ``max_rows``. The file lies in a
+    folder under ``export_dir``, and the table ``namespace.<mart>`` always names the latest whole one.
+    """
     rows = []
     for name, df in mart_tables.items():
-        in_mart = df.count()
-        written = export_csv(df, f"{export_dir.rstrip('/')}/{name}", mart_order(name), max_rows)
-        rows.append((name, in_mart, written))
+        path = f"{export_dir.rstrip('/')}/{name}"
+        # Written once, so that counting it and exporting it don't compute it again.
+        stored = f"{path}-rows-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(stored)
+        mart = spark.read.schema(df.schema).parquet(stored)
+        in_mart = mart.count()
+        ordered = mart.orderBy(*mart_order(name))
+        if max_rows is not None:
+            ordered = ordered.limit(max_rows)
+        publish_table(ordered.coalesce(1), namespace, name, path, "csv", **csv_files.CSV_OPTIONS)
+        rows.append((name, in_mart, in_mart if max_rows is None else min(in_mart, max_rows)))
     return spark.createDataFrame(rows, "mart string, rows_in_mart bigint, rows_written bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import approx, core, history, insights, marts, profiling, quality, scoring, staging
+from lendscope.operators import approx, core, history, insights, marts, predictors, profiling, quality, scoring, staging
 from lendscope.plans import build
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
@@ -26,6 +26,13 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return build.publish_table(df, "credit", name, work_location(df.sparkSession, name))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written under the shared checkpoint folder and read back."""
+    path = work_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _written(relations: dict[str, DataFrame], columns: dict[str, list[str]]) -> dict[str, DataFrame]:
     """The relations, those in ``columns`` written once with just these columns.
 
@@ -34,10 +41,7 @@ def _written(relations: dict[str, DataFrame], columns: dict[str, list[str]]) ->
     """
     out = dict(relations)
     for name, wanted in columns.items():
-        df = relations[name].select(*wanted)
-        path = work_location(df.sparkSession, name)
-        df.write.parquet(path)
-        out[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+        out[name] = _stored(relations[name].select(*wanted), name)
     return out
 
 
@@ -479,7 +483,7 @@ def streaming_delinquency_counts(spark: SparkSession, data_dir: str) -> DataFram
     payments = rollups.raw_stream(spark, data_dir, "installments_payments")
     keys = _model(spark, data_dir).applicant_keys
     rollups.start_delinquency_counts(payments, keys, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table")
+    return rollups.read_delinquency_counts(spark, f"{run}/table")
 
 
 # Approximate summaries
@@ -545,6 +549,12 @@ def bureau_debt_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.bureau_debt_to_income(m.applicants, m.bureau_rollup)
 
 
+def predictor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each behaviour, debt, affordability, score and demographic measure alone tells defaulters from others."""
+    profile = _model(spark, data_dir).profile(keep=predictors.APPLICATION_COLUMNS)
+    return predictors.predictor_strength(predictors.with_predictors(profile), lambda df: _stored(df, "predictor-values"))
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants whose worst days-past-due bucket worsens from earlier to later prior loans."""
     m = _model(spark, data_dir)

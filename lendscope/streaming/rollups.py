@@ -6,33 +6,29 @@ aggregation in update mode. Progress and aggregation state live in the
 query's checkpoint folder, so a restarted query resumes where it stopped and
 re-delivers an unfinished batch under the same epoch id.
 
-Each micro-batch's changed applicants are upserted into a stored Parquet
-table with ``foreachBatch``. The table is partitioned by a hash bucket of the
-applicant id and only the buckets a batch touches are rewritten (dynamic
-partition overwrite). Rows carry full aggregate values, not increments, so
-replaying an epoch after a restart rewrites the same rows: nothing is counted
-twice.
+Each micro-batch's changed applicants are appended to a stored table with
+``foreachBatch``. Rows carry full aggregate values, not increments, and the newest
+row of an applicant counts, so replaying an epoch after a restart changes nothing.
+A batch writes only what it changed and becomes visible whole (see
+``lendscope.sources.versions``); when there are many parts, they are merged into one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendscope.functions.bands import delinquency_bucket
 from lendscope.functions.measures import count_where, money_total, positive_total, row_count, total_or_zero
 from lendscope.operators import history, staging
-from lendscope.session import checkpoint_root
 from lendscope.sources.csv_files import RAW_SCHEMAS
 from lendscope.sources.raw import source_location
+from lendscope.sources.versions import MERGE_PARTS, VersionLog
 
-BUCKET = "_bucket"
-# Hash buckets of a stored rollup; each is one partition folder.
-DEFAULT_BUCKETS = 64
+#: Orders the stored rows of one applicant.
+TURN = "_turn"
 
 
 def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,51 +48,27 @@ def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigg
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(location.rpartition("/")[0])
 
 
-def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
-    """A stored table, or None if nothing was written there yet; any other failure is raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def newest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows of each key, the one that was stored last."""
+    values = F.struct(*(c for c in rows.columns if c != key))
+    return rows.groupBy(key).agg(F.max_by(values, TURN).alias("_row")).select(key, "_row.*").select(*rows.columns)
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def upsert_by_key(batch: DataFrame, table_dir: str, key: str) -> None:
+    """Store the rows of ``batch``; they stand for all earlier rows of their keys."""
+    log = VersionLog(batch.sparkSession, table_dir)
+    parts = log.parts()
+    turn = int(parts.get("turn", ["0"])[0]) + 1
+    folders = [*parts.get("rows", []), log.write(batch.withColumn(TURN, F.lit(turn)), "rows")]
+    if len(folders) >= MERGE_PARTS:
+        folders = [log.write(newest_rows(log.read(folders), key), "rows")]
+    log.commit(f"turn-{turn}", {"rows": folders, "turn": [str(turn)]})
 
 
-def upsert_by_key(
-    batch: DataFrame, table_dir: str, key: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Replace the rows of ``batch``'s keys in the stored table, rewriting only touched buckets.
-
-    The merged buckets are checkpointed (to the shared checkpoint folder)
-    before they overwrite their own source partitions, so the write never
-    reads what it is replacing.
-    """
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = batch.withColumn(BUCKET, bucket_of(F.col(key), buckets))
-    stored = read_if_stored(spark, table_dir, incoming.schema)
-    if stored is None:
-        merged = incoming
-    else:
-        touched = incoming.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi")
-        kept = old.join(incoming.select(F.col(key).alias("_k")), old[key].eqNullSafe(F.col("_k")), "left_anti")
-        merged = kept.unionByName(incoming.select(*kept.columns)).checkpoint()
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_dir)
-    )
-
-
-def read_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop(BUCKET)
+def read_rollup(spark: SparkSession, table_dir: str, key: str = "application_id") -> DataFrame:
+    """The current row of each key of a stored table."""
+    log = VersionLog(spark, table_dir)
+    return newest_rows(log.read(log.parts()["rows"]), key).drop(TURN)
 
 
 def installment_state(staged: DataFrame) -> DataFrame:
@@ -157,11 +129,17 @@ def start_delinquency_counts(
     )
 
     def sink(df: DataFrame, epoch: int) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(table_dir)
+        log = VersionLog(df.sparkSession, table_dir)
+        log.commit(f"epoch-{epoch}", {"counts": [log.write(df.coalesce(1), "counts")]})
 
     return _run(counts, sink, checkpoint_dir, "complete", available_now)
 
 
+def read_delinquency_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    log = VersionLog(spark, table_dir)
+    return log.read(log.parts()["counts"])
+
+
 def finish_installment_rollup(stored: DataFrame) -> DataFrame:
     return history.finish_installment_rollup(stored).select(*history.INSTALLMENT_ROLLUP_COLUMNS)
 
@@ -172,57 +150,25 @@ def finish_bureau_rollup(stored: DataFrame) -> DataFrame:
 
 # Incremental merge of payment batches into a stored rollup (batch API).
 
-LEDGER = "_applied_batches"
-LEDGER_SCHEMA = "batch_id string, done boolean"
-LAST_BATCH = "last_batch"
-
-
-def _note_batch(spark: SparkSession, ledger_dir: str, batch_id: str, done: bool) -> None:
-    spark.createDataFrame([(batch_id, done)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_dir)
-
 
 def merge_payment_batch(spark: SparkSession, table_dir: str, raw_batch: DataFrame, batch_id: str) -> bool:
-    """Merge one batch of raw payment records into the stored per-applicant sums.
-
-    Touched applicants get their stored sums plus the batch's sums; untouched
-    applicants keep their rows; new applicants are inserted. Returns whether the
-    batch was applied.
+    """Merge one batch of raw payment records into the stored per-applicant sums; tell whether that was done.
 
-    A batch counts once, however often it is merged. A ledger notes when a batch
-    starts and when it is done, and a batch that is done is skipped. Each row names
-    the last batch it holds, so merging a stopped batch again leaves alone the rows
-    that have it already. Until that is done, other batches are refused.
+    The batch's own sums are stored beside earlier ones and add up with them, so no
+    other applicant's row is touched. A batch counts once, however often it is merged. One
+    that stopped part-way left nothing behind, and other batches needn't wait for it.
     """
-    ledger_dir = f"{table_dir.rstrip('/')}/{LEDGER}"
-    ledger = read_if_stored(spark, ledger_dir, LEDGER_SCHEMA)
-    if ledger is not None:
-        # Entries without a state were written once their batch was done.
-        batches = ledger.groupBy("batch_id").agg(F.max(F.coalesce("done", F.lit(True))).alias("done"))
-        if not batches.where((F.col("batch_id") == batch_id) & F.col("done")).isEmpty():
-            return False
-        stopped = batches.where((F.col("batch_id") != batch_id) & ~F.col("done")).first()
-        if stopped:
-            raise ValueError(f"batch {stopped.batch_id} was stopped before it was done; merge it again first")
-    _note_batch(spark, ledger_dir, batch_id, done=False)
-    rows_dir = f"{table_dir.rstrip('/')}/rows"
-    sums = installment_state(staging.stg_installments(raw_batch)).withColumn(LAST_BATCH, F.lit(batch_id))
-    stored = read_if_stored(spark, rows_dir, sums.schema)
-    if stored is not None:
-        held = F.col(f"o.{LAST_BATCH}").eqNullSafe(batch_id)
-
-        def total(column: str) -> Column:
-            """Stored plus new; null only if both are."""
-            new, old = F.col(f"b.{column}"), F.col(f"o.{column}")
-            added = F.coalesce(new + old, new, old)
-            return F.when(held, old).otherwise(added).cast(sums.schema[column].dataType).alias(column)
-
-        totals = [total(c) for c in sums.columns if c not in ("application_id", LAST_BATCH)]
-        both = sums.alias("b").join(stored.alias("o"), F.col("b.application_id").eqNullSafe(F.col("o.application_id")), "left")
-        sums = both.select("b.application_id", *totals, F.col(f"b.{LAST_BATCH}").alias(LAST_BATCH))
-    upsert_by_key(sums, rows_dir, "application_id")
-    _note_batch(spark, ledger_dir, batch_id, done=True)
+    log = VersionLog(spark, table_dir)
+    if log.has(batch_id):
+        return False
+    folders = [*log.parts().get("sums", []), log.write(installment_state(staging.stg_installments(raw_batch)), "sums")]
+    if len(folders) >= MERGE_PARTS:
+        folders = [log.write(history.merged_sums(log.read(folders)), "sums")]
+    log.commit(batch_id, {"sums": folders})
     return True
 
 
 def stored_installment_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return finish_installment_rollup(read_rollup(spark, f"{table_dir.rstrip('/')}/rows"))
+    """The payment rollup over all merged batches."""
+    log = VersionLog(spark, table_dir)
+    return finish_installment_rollup(history.merged_sums(log.read(log.parts()["sums"])))

@@ -8,6 +8,7 @@ from compare import assert_same_rows
 
 from lendscope.plans import build, jobs
 from lendscope.sources import csv_files
+from lendscope.sources.versions import VersionLog
 from lendscope.streaming import rollups
 
 
@@ -28,14 +29,19 @@ def test_build_twice_gives_same_rows(spark, sample, scratch_dir):
     assert_same_rows([tuple(r) for r in published.collect()], [tuple(r) for r in jobs.credit_history_risk(spark, sample).collect()])
 
 
-def test_export_round_trip(spark, sample, scratch_dir):
+def test_export_round_trip_and_replacement(spark, sample, scratch_dir):
     mart = jobs.default_by_segment(spark, sample)
-    report = build.export_marts_csv(spark, {"default_by_segment": mart}, scratch_dir, max_rows=3).collect()
-    assert [tuple(r) for r in report] == [("default_by_segment", mart.count(), 3)]
-    files = glob.glob(os.path.join(scratch_dir, "default_by_segment", "part-*.csv"))
-    assert len(files) == 1
-    back = csv_files.read_csv(spark, os.path.dirname(files[0]), "income_band string, education string, applications bigint, defaults bigint, default_rate_pct double")
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in mart.collect()][:3]
+    rows = [tuple(r) for r in mart.collect()]
+    for limit in (5, 3):
+        report = build.export_marts_csv(spark, {"default_by_segment": mart}, scratch_dir, max_rows=limit, namespace="t_export").collect()
+        assert [tuple(r) for r in report] == [("default_by_segment", len(rows), limit)]
+        exported = spark.table("t_export.default_by_segment")
+        assert [tuple(r) for r in exported.collect()] == rows[:limit]
+        assert len(exported.inputFiles()) == 1
+    back = csv_files.read_csv(spark, exported.inputFiles()[0])
+    assert back.columns == mart.columns
+    assert dict(back.dtypes)["default_rate_pct"] == "double" and dict(back.dtypes)["income_band"] == "string"
+    assert [tuple(r) for r in back.collect()] == rows[:3]
 
 
 def _write_csv(spark, df, folder, extra):
@@ -95,27 +101,57 @@ def test_upsert_batches_equal_batch_and_repeat_counts_once(spark, sample, scratc
     assert stored.exceptAll(batch).count() == 0 and batch.exceptAll(stored).count() == 0
 
 
-def test_batch_stopped_after_its_rows_counts_once(spark, sample, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("stop_at", ["write", "commit"])
+def test_batch_that_stops_leaves_the_rollup_as_it_was(spark, sample, scratch_dir, monkeypatch, stop_at):
     from pyspark.sql import functions as F
 
     raw = spark.read.parquet(f"{sample}/installments_payments.parquet")
     part = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
-    note = rollups._note_batch
+    rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 0), "b0")
+    before = sorted(rollups.stored_installment_rollup(spark, scratch_dir).collect())
+    done = getattr(VersionLog, stop_at)
 
-    def stop_at_end(spark, ledger_dir, batch_id, done):
-        if done:
-            raise KeyboardInterrupt
-        note(spark, ledger_dir, batch_id, done)
+    def stop(self, *args):
+        if stop_at == "write":
+            done(self, *args)
+        raise KeyboardInterrupt
 
-    rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 0), "b0")
     with monkeypatch.context() as patch:
-        patch.setattr(rollups, "_note_batch", stop_at_end)
+        patch.setattr(VersionLog, stop_at, stop)
         with pytest.raises(KeyboardInterrupt):
             rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 1), "b1")
-    with pytest.raises(ValueError, match="b1 was stopped"):
-        rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == 2), "b2")
-    for i in (1, 2):
+    assert sorted(rollups.stored_installment_rollup(spark, scratch_dir).collect()) == before
+    for i in (2, 1):
         assert rollups.merge_payment_batch(spark, scratch_dir, raw.where(part == i), f"b{i}")
     stored = rollups.stored_installment_rollup(spark, scratch_dir)
     batch = jobs.installment_rollup(spark, sample)
     assert stored.exceptAll(batch).count() == 0 and batch.exceptAll(stored).count() == 0
+
+
+def test_many_batches_are_merged_into_one_part(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(rollups, "MERGE_PARTS", 3)
+    rows = [[(1, 10), (2, 20)], [(2, 21), (None, 5)], [(3, 30)], [(1, 11), (None, 6)]]
+    for batch in rows:
+        rollups.upsert_by_key(spark.createDataFrame(batch, "application_id long, n long"), scratch_dir, "application_id")
+    found = {tuple(r) for r in rollups.read_rollup(spark, scratch_dir).collect()}
+    assert found == {(1, 11), (2, 21), (3, 30), (None, 6)}
+    assert len(VersionLog(spark, scratch_dir).parts()["rows"]) == 2
+
+
+def test_published_table_is_replaced_in_one_step(spark, scratch_dir, monkeypatch):
+    first = spark.createDataFrame([(1, "a")], "n long, t string")
+    build.publish_table(first, "t_swap", "one", f"{scratch_dir}/one")
+    seen = []
+    run = type(spark).sql
+
+    def watch(self, query, *args, **kwargs):
+        seen.append([tuple(r) for r in run(self, "SELECT * FROM t_swap.one").collect()])
+        return run(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark), "sql", watch)
+        build.publish_table(spark.createDataFrame([(2, "b"), (3, None)], "n long, t string"), "t_swap", "one", f"{scratch_dir}/one")
+    assert all(rows == [(1, "a")] for rows in seen)
+    assert sorted(r.n for r in spark.table("t_swap.one").collect()) == [2, 3]
+    build.publish_table(spark.createDataFrame([(4.5,)], "x double"), "t_swap", "one", f"{scratch_dir}/one")
+    assert [tuple(r) for r in spark.table("t_swap.one").collect()] == [(4.5,)]
