@@ -137,9 +137,13 @@ def load_raw_tables(
     namespace: str = "raw",
     schemas: Mapping[str, str] | None = None,
     max_bad_records: int | None = None,
+    with_lines: bool = False,
 ) -> DataFrame:
     """Load CSV files (table name to path) into raw Parquet tables, in order.
 
+    With ``with_lines``, the tables also tell where each record stands in its file:
+    ``_line_number`` of its first line and ``_line_count``.
+
     With ``max_bad_records``, a file with more bad lines is rejected: its table
     keeps its previous contents and no later file is attempted. Bad lines of
     every attempted file are kept in a quarantine folder beside the table.
@@ -155,7 +159,7 @@ def load_raw_tables(
         csv_files.bad_lines(parsed, name).write.mode("overwrite").parquet(f"{base}/_quarantine/{name}")
         loaded = max_bad_records is None or bad <= max_bad_records
         if loaded:
-            columns = [f.name for f in T.StructType.fromDDL(schemas[name]).fields]
+            columns = [f.name for f in T.StructType.fromDDL(schemas[name]).fields] + ([csv_files.LINE, csv_files.LINES] if with_lines else [])
             publish_table(csv_files.good_rows(parsed, columns), namespace, name, f"{base}/{name}")
         rows.append((name, data_lines, bad, data_lines - bad if loaded else 0, loaded))
         if not loaded:

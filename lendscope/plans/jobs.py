@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import approx, core, history, insights, marts, predictors, profiling, quality, scoring, staging
-from lendscope.plans import build
+from lendscope.operators import approx, core, history, insights, marts, populations, predictors, profiling, quality, scoring, staging
+from lendscope.plans import build, quarantine
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
 from lendscope.streaming import rollups
@@ -555,6 +555,44 @@ def predictor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictors.predictor_strength(predictors.with_predictors(profile), lambda df: _stored(df, "predictor-values"))
 
 
+# Held-out applications
+
+
+def _populations(m: CreditModel) -> tuple[DataFrame, DataFrame]:
+    """Labelled and held-out applications, staged and banded alike."""
+    return m.applicants, core.applicant_view(staging.stg_applications(m.raw.held_out, labelled=False))
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of held-out applications differs from that of labelled ones, per attribute."""
+    m = _model(spark, data_dir)
+    everyone = populations.both_populations(*_populations(m))
+    return populations.population_stability(populations.with_late_band(everyone, m.installment_rollup))
+
+
+def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of labelled and held-out applications, published as one stored table."""
+    m = _model(spark, data_dir)
+    everyone = populations.both_populations(*_populations(m))
+    features = populations.model_feature_table(everyone, m.bureau_rollup, m.installment_rollup, m.stg_installments)
+    return _published(features, "model_feature_table")
+
+
+def screen_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out applications with the default rate known for their late-payment band."""
+    m = _model(spark, data_dir)
+    labelled, held_out = (populations.with_late_band(df, m.installment_rollup) for df in _populations(m))
+    return populations.screen_new_applications(labelled, held_out)
+
+
+def build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the model from rows that pass the declared tests; return what was set aside and why."""
+    target = work_location(spark, "quarantined-build")
+    failures, tests = quarantine.build_with_quarantine(spark, data_dir, target, "credit_marts_checked")
+    tests.write.parquet(f"{target}/data_tests")
+    return failures
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants whose worst days-past-due bucket worsens from earlier to later prior loans."""
     m = _model(spark, data_dir)
