@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from lendscope.llm.stored import per_batch
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Header of an address that can't stand in an archive as it is.
+OWN_ADDRESS = "X-Page-Address"
 MANIFEST = "file string, records long, bytes long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -41,7 +43,11 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     headers = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"), ("WARC-Date", date)]
     if url is not None:
-        headers.append(("WARC-Target-URI", quote(url, safe="!#$%&'()*+,/:;=?@[]~")))
+        allowed = quote(url, safe="!#$%&'()*+,/:;=?@[]~")
+        headers.append(("WARC-Target-URI", allowed))
+        if allowed != url:
+            # What stands in the page's own address is only known if all of it is escaped.
+            headers.append((OWN_ADDRESS, quote(url, safe="")))
     headers.append(("WARC-Payload-Digest", f"sha1:{digest}"))
     if refers_to is not None:
         headers += [("WARC-Profile", PROFILE), ("WARC-Refers-To", f"<urn:page:{refers_to}>")]
@@ -194,8 +200,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError(f"the payload of {headers['WARC-Record-ID']} doesn't match its digest")
                 size = int(http.rpartition(b"Content-Length: ")[2]) if kind == "revisit" else len(payload)
-                url = headers.get("WARC-Target-URI")
-                rows.append((_page(headers["WARC-Record-ID"]), url and unquote(url), size, digest, kind, _page(headers.get("WARC-Refers-To")), payload if kind == "response" else None))
+                url = unquote(headers[OWN_ADDRESS]) if OWN_ADDRESS in headers else headers.get("WARC-Target-URI")
+                rows.append((_page(headers["WARC-Record-ID"]), url, size, digest, kind, _page(headers.get("WARC-Refers-To")), payload if kind == "response" else None))
         types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
         return pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in RECORD.split(", ")])

@@ -163,7 +163,7 @@ def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     ``settings`` go to :func:`mix_sources`. Each row counts by itself, whatever its id; equal
     rows get the takes of all of them.
     """
-    keyed = keyed_rows(documents)
+    keyed = keyed_rows(documents, id_column)
     own = {"id": id_column, "text": text_column, "source": source_column}
     sized = keyed.select("key", *(F.col(f"row.`{c}`").alias(name) for name, c in own.items()))
     takes = mix_sources(sized, "id", key_column="key", **settings).where("taken > 0").select(F.col("key").alias("take_key"), "copies", "from_word", "to_word", "wrapped_to")

@@ -134,12 +134,12 @@ class PieceModel:
 
     def split(self, word: str) -> list[str]:
         """The pieces of a string without runs of spaces; characters that no piece has stand alone."""
-        made, reach, fitting = self.halves, self.automaton.longest_prefix, self.fitting
+        made, reach, fitting, longest = self.halves, self.automaton.longest_prefix, self.fitting, self.longest_piece
         if word in made:
             return [word]
         pieces: list[str] = []
         failed, at = 0, 0
-        end = max(reach(word), 1)
+        end = max(reach(word[:longest]), 1)
         while True:
             while end > at:
                 piece = word[at:end]
@@ -160,7 +160,7 @@ class PieceModel:
             at = end
             if at == len(word):
                 return pieces
-            end = at + max(reach(word[at:]), 1)
+            end = at + max(reach(word[at : at + longest]), 1)
 
     def encode_run(self, spaces: int, word: str) -> list[int]:
         """The ids of some spaces and the word behind them.
@@ -183,6 +183,10 @@ class PieceModel:
                 ids.extend(self.bytes[value] for value in piece.encode())
         return ids
 
+    @cached_property
+    def longest_piece(self) -> int:
+        return max(map(len, self.halves), default=1)
+
     @cached_property
     def longest_run(self) -> int:
         return max(len(name) for name in self.ids if not name.strip(SPACE))

@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lendscope.llm.filters import bit_filter, bits_set, counted, passes, repeated_filter
 from lendscope.llm.fm_index import Index
-from lendscope.llm.stored import per_batch, stored
+from lendscope.llm.stored import per_batch, stored, text_rows
 from lendscope.llm.words import Texts, Words, prefix_sums, run_hashes, span_hashes, texts_of, within_text, words_of
 
 #: Words of an anchor, as a share of the window: longer ones repeat by chance less often, shorter ones make fewer and longer segments.
@@ -117,7 +117,7 @@ def remove_shared_passages(
 
     The id may have any type, also a struct of other columns: it is only passed on.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
+    rows = text_rows(documents, id_column, text_column).select("id", F.coalesce("text", F.lit(b"")).alias("text"))
     context = documents.sparkSession.sparkContext
 
     def scan(work):

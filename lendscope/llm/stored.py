@@ -28,19 +28,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of rows that Spark hands to Python at once, unless the session sets its own limit.
+BATCH_BYTES = "8m"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def text_rows(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Just ``id`` and ``text`` (as UTF-8 bytes), so that no other column of the input can clash."""
+    """Just ``id`` and ``text`` (as UTF-8 bytes), so that no other column of the input can clash.
+
+    Texts can be long, and a task holds several copies of the rows it works on. So the session's
+    batches for Python get a limit in bytes; Spark's own is meant for short rows.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, BATCH_BYTES)
     return df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
 
 
-def keyed_rows(df: DataFrame) -> DataFrame:
-    """All columns as one struct ``row``, with a fingerprint of the whole row as ``key``.
+def keyed_rows(df: DataFrame, id_column: str) -> DataFrame:
+    """All columns as one struct ``row``, with a long ``key`` by which to find the row again.
 
-    Jobs that must find a row again join on the key: it is there for rows without an id, tells
-    apart rows that share one, and no column of the input can clash with the job's own.
+    The key is the row's id. Rows without an id, and rows that share one, get a fingerprint of
+    the whole row instead, above 2**62. No column of the input can clash with the job's own.
     """
     columns = [df[name] for name in df.columns]
-    return df.select(F.xxhash64(*columns, *(column.isNull() for column in columns)).alias("key"), F.struct(*columns).alias("row"))
+    shared = df.where(df[id_column].isNotNull()).groupBy(df[id_column].alias("shared_id")).count().where("count > 1")
+    # Written first, so that Spark knows how few these are before it joins them.
+    shared = stored(shared.select("shared_id"), "shared_ids")
+    mark = F.xxhash64(*columns, *(column.isNull() for column in columns)).bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    rows = df.select(mark.alias("mark"), F.struct(*columns).alias("row"))
+    own = F.col(f"row.`{id_column}`")
+    return rows.join(shared, own == F.col("shared_id"), "left").select(F.when(own.isNotNull() & F.col("shared_id").isNull(), own).otherwise(F.col("mark")).alias("key"), "row")
 
 
 #: Rows that a task works on at once.

@@ -108,7 +108,9 @@ class ToxicityChain:
 def train_chain(categories: list[str], chosen: np.ndarray, rows: np.ndarray, marks: np.ndarray, folds: int, ridge: float) -> ToxicityChain:
     """Fit the models in order. ``marks`` has a column per category, NaN where a label is missing."""
     chain, rows = ToxicityChain(categories, chosen), rows.astype(np.float64)
-    fold = np.arange(len(rows)) % folds
+    # Texts with equal features share a fold, so no model is asked about a copy of what it learned from.
+    _, first, same = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+    fold = first.argsort().argsort()[same.ravel()] % folds
     for i in range(len(categories)):
         known = ~np.isnan(marks[:, i])
         chain.weights.append(fit_linear(rows[known], marks[known, i], ridge))

@@ -102,7 +102,10 @@ def link_vectors(
     vector = F.transform(F.col(vector_column), lambda x: x.cast("double"))
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(F.col(id_column).alias("id"), F.when(sound, vector).alias("vector"))
-    classes = stored(rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("copies")), "vectors")
+    # A vector that only rows without an id have gets a number above all ids.
+    stand_in = F.xxhash64("vector").bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    classes = rows.where("vector is not null").groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+    classes = stored(classes.select("vector", F.coalesce(F.col("least").cast("long"), stand_in).alias("class"), "copies"), "vectors")
     blocks = max(least_blocks, -(-classes.count() // block_vectors))
     unit_of = lambda other: F.struct(F.least("block", other).alias("a"), F.greatest("block", other).alias("b"))
     units = (
