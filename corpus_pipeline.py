@@ -33,10 +33,10 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicate documents, keep one; of equal rows, one too.
 
-    Which one stays depends only on the rows. Ids play no part, so rows without an id and rows
-    that share one are documents like others. A text without words is like no other.
+    The smallest id stays. Rows without an id, and rows that share one, are documents like
+    others and come last. A text without words is like no other.
     """
-    rows = keyed_rows(docs)
+    rows = keyed_rows(docs, "doc_id")
     found = link_sets(rows.select("key", "row.text"), id_column="key", shingle_words=5, percent=80)
     kept = found.where("key = component_id").select(F.col("key").alias("kept_key")).distinct()
     return rows.dropDuplicates(["key"]).join(kept, F.col("key") == F.col("kept_key"), "left_semi").select("row.*")
