@@ -42,6 +42,9 @@ BLOCK_BYTES = 2**25
 #: Weights of a context are one number of two bytes for each class.
 WEIGHTS = "key long, seen long, weights binary"
 
+#: Smaller weights are stored as zeros, so that mostly classes that followed a context take room.
+LEAST_WEIGHT = 0.04
+
 RATE = 1.0
 
 
@@ -97,7 +100,7 @@ def _vectors(column: pa.Array) -> np.ndarray:
 
 
 def _weight_rows(keys: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    data = np.ascontiguousarray(weights, np.float16)
+    data = np.where(np.abs(weights) < LEAST_WEIGHT, 0, weights).astype(np.float16)
     offsets = np.arange(len(keys) + 1, dtype=np.int32) * (2 * CLASSES)
     column = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen.astype(np.int64)), column], names=["key", "seen", "weights"])
