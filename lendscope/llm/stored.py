@@ -45,17 +45,21 @@ def text_rows(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
 
 
+#: Keys from here on are fingerprints of whole rows, not ids.
+ROW_MARKS = 2**62
+
+
 def keyed_rows(df: DataFrame, id_column: str) -> DataFrame:
     """All columns as one struct ``row``, with a long ``key`` by which to find the row again.
 
     The key is the row's id. Rows without an id, and rows that share one, get a fingerprint of
-    the whole row instead, above 2**62. No column of the input can clash with the job's own.
+    the whole row instead, from ``ROW_MARKS`` on. No column of the input can clash with the job's own.
     """
     columns = [df[name] for name in df.columns]
     shared = df.where(df[id_column].isNotNull()).groupBy(df[id_column].alias("shared_id")).count().where("count > 1")
     # Written first, so that Spark knows how few these are before it joins them.
     shared = stored(shared.select("shared_id"), "shared_ids")
-    mark = F.xxhash64(*columns, *(column.isNull() for column in columns)).bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    mark = F.xxhash64(*columns, *(column.isNull() for column in columns)).bitwiseAND(ROW_MARKS - 1).bitwiseOR(ROW_MARKS)
     rows = df.select(mark.alias("mark"), F.struct(*columns).alias("row"))
     own = F.col(f"row.`{id_column}`")
     return rows.join(shared, own == F.col("shared_id"), "left").select(F.when(own.isNotNull() & F.col("shared_id").isNull(), own).otherwise(F.col("mark")).alias("key"), "row")
@@ -72,5 +76,7 @@ def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Ite
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_ROWS):
                 yield work(batch.slice(first, BATCH_ROWS))
+        # The worker process waits for its next task; what it no longer needs goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return run
