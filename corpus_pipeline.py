@@ -18,7 +18,7 @@ from lendscope.llm.pieces import encode_pieces
 from lendscope.llm.repetition import repetition_rules
 from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
-from lendscope.llm.stored import keyed_rows, stored, table
+from lendscope.llm.stored import ROW_MARKS, keyed_rows, stored, table
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     rows = keyed_rows(docs, "doc_id")
     found = link_sets(rows.select("key", "row.text"), id_column="key", shingle_words=5, percent=80)
-    kept = found.where("key = component_id").select(F.col("key").alias("kept_key")).distinct()
-    return rows.dropDuplicates(["key"]).join(kept, F.col("key") == F.col("kept_key"), "left_semi").select("row.*")
+    kept = stored(found.where("key = component_id").select(F.col("key").alias("kept_key")).distinct(), "kept-keys")
+    rows = rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi")
+    # Only rows without an id of their own can be copies of each other in every column.
+    copies = rows.where(F.col("key") >= ROW_MARKS).dropDuplicates(["key"])
+    return rows.where(F.col("key") < ROW_MARKS).unionByName(copies).select("row.*")
 
 
 def drop_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
