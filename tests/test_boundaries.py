@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.casts import strict_int
 from lendscope.operators import approx, history, insights, scoring, staging
 from lendscope.sources import csv_files
+from lendscope.sources.versions import VersionLog
 from lendscope.streaming import rollups
 
 
@@ -35,9 +36,9 @@ def test_stream_reads_a_table_of_several_files(spark, data_root, scratch_dir):
 
 
 def test_a_failed_read_is_not_taken_for_a_missing_table(spark, scratch_dir):
-    assert rollups.read_if_stored(spark, f"{scratch_dir}/none", "a int") is None
+    assert VersionLog(spark, f"{scratch_dir}/none").parts() == {}
     with pytest.raises(Exception, match="unknown-store"):
-        rollups.read_if_stored(spark, "unknown-store://table", "a int")
+        VersionLog(spark, "unknown-store://table").parts()
 
 
 def test_late_day_quantiles_come_from_counts(spark):
