@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendscope.llm.stored import per_batch, text_rows
-from lendscope.llm.words import SPACES, Texts, Words, prefix_sums, span_hashes, texts_of, words_of
+from lendscope.llm.words import Texts, Words, prefix_sums, span_hashes, texts_of, words_of
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True

@@ -52,7 +52,7 @@ ROW_MARKS = 2**62
 def keyed_rows(df: DataFrame, id_column: str) -> DataFrame:
     """All columns as one struct ``row``, with a long ``key`` by which to find the row again.
 
-    The key is the row's id. Rows without an id, and rows that share one, get a fingerprint of
+    The key is the row's id, a whole number. Rows without an id, and rows that share one, get a fingerprint of
     the whole row instead, from ``ROW_MARKS`` on. No column of the input can clash with the job's own.
     """
     columns = [df[name] for name in df.columns]
