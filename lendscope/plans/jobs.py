@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import approx, core, history, insights, marts, populations, predictors, profiling, quality, scoring, staging
+from lendscope.operators import approx, core, history, insights, marts, policy, populations, predictors, profiling, quality, repayment, scoring, staging
 from lendscope.plans import build, quarantine
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
@@ -597,3 +597,40 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants whose worst days-past-due bucket worsens from earlier to later prior loans."""
     m = _model(spark, data_dir)
     return insights.delinquency_roll_rates(m.stg_installments, m.applicant_keys)
+
+
+# Repayment over time and lending rules
+
+
+def installment_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each scheduled installment was paid in full, and what is still owed."""
+    return repayment.installment_settlement(_model(spark, data_dir).stg_installments)
+
+
+def delinquency_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of prior loans between days-past-due buckets in 30-day steps."""
+    return repayment.delinquency_migration(_model(spark, data_dir).scoped_installments)
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every limit on past late payment would approve, and which defaults it would avoid."""
+    return policy.approval_cutoffs(_model(spark, data_dir).profile(keep=["credit_amount"]))
+
+
+def fair_lending_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often manual review falls on each demographic group."""
+    applications = history.banded_profile(_model(spark, data_dir).profile(keep=policy.WATCHED_ATTRIBUTES))
+    return policy.fair_lending_monitor(applications, F.col("late_payment_band") == populations.REVIEW_BAND)
+
+
+def metric_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk metrics for every combination of the marts' groupings, published as a stored table."""
+    m = _model(spark, data_dir)
+    applications = populations.with_late_band(m.applicants, m.installment_rollup)
+    return _published(policy.metric_cube(applications, policy.payment_bucket_counts(m.stg_installments)), "metric_cube")
+
+
+def risk_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrower segments that default far more than the portfolio and than each broader segment."""
+    m = _model(spark, data_dir)
+    return policy.risk_segment_search(populations.with_late_band(m.applicants, m.installment_rollup))
