@@ -106,35 +106,20 @@ def measure_spread(report: DataFrame, band: str, measures: Sequence[str]) -> Dat
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
         ).alias("m"),
     ).select(band, "m.measure", "m.value")
-    spread = long.groupBy("measure").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     # Both extremes break ties by the alphabetically first band.
-    hi_band = (
-        long.join(spread.select("measure", "max_value"), "measure")
-        .where(F.col("value") == F.col("max_value"))
-        .groupBy("measure")
-        .agg(F.min(band).alias("max_band"))
-    )
-    lo_band = (
-        long.join(spread.select("measure", "min_value"), "measure")
-        .where(F.col("value") == F.col("min_value"))
-        .groupBy("measure")
-        .agg(F.min(band).alias("min_band"))
+    lowest = F.min(F.struct("value", band))
+    highest = F.min(F.struct((-F.col("value")).alias("negated"), F.col(band)))
+    spread = long.where(F.col("value").isNotNull()).groupBy("measure").agg(lowest.alias("lo"), highest.alias("hi")).select(
+        "measure",
+        F.col("lo.value").alias("min_value"),
+        F.col("lo")[band].alias("min_band"),
+        (-F.col("hi.negated")).alias("max_value"),
+        F.col("hi")[band].alias("max_band"),
     )
     order = F.array_position(F.array(*[F.lit(m) for m in measures]), F.col("measure"))
-    return (
-        spread.join(lo_band, "measure").join(hi_band, "measure")
-        .select(
-            "measure",
-            "min_value",
-            "min_band",
-            "max_value",
-            "max_band",
-            F.when(F.col("min_value") > 0, F.col("max_value") / F.col("min_value")).alias("spread_ratio"),
-            order.alias("_order"),
-        )
-        .orderBy("_order")
-        .drop("_order")
-    )
+    return spread.withColumn(
+        "spread_ratio", F.when(F.col("min_value") > 0, F.col("max_value") / F.col("min_value"))
+    ).orderBy(order)
 
 
 def extremes(report: DataFrame, measure: str, tie_breaks: Sequence[Column], columns: Sequence[str]) -> DataFrame:

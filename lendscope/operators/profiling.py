@@ -96,9 +96,8 @@ def orphan_applicant_ids(train: DataFrame, test: DataFrame, bureau: DataFrame, p
 def _unmatched_rows(child: DataFrame, train_ids: DataFrame) -> DataFrame:
     """Child rows whose id is null or not a labelled application, from per-id counts."""
     per_id = ids_per_key(child, "_rows")
-    matched = per_id.join(train_ids, per_id["application_id"] == train_ids["_id"], "left_semi")
     # A null id never matches, so it stays among the unmatched rows.
-    unmatched = per_id.join(matched.select("application_id"), per_id["application_id"].eqNullSafe(matched["application_id"]), "left_anti")
+    unmatched = per_id.join(train_ids, per_id["application_id"] == train_ids["_id"], "left_anti")
     return unmatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n"))
 
 

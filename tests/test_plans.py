@@ -33,3 +33,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_payments_are_scanned_once(spark, data_root):
+    for job in (jobs.measure_spread, jobs.source_profile, jobs.approval_cutoffs, jobs.delinquency_migration, jobs.installment_settlement):
+        scans = [line for line in plan(job(spark, f"{data_root}/sf0.01")).splitlines() if "FileScan" in line and "installments_payments" in line]
+        assert len(scans) == 1, job.__name__
