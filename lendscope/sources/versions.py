@@ -40,6 +40,11 @@ class VersionLog:
         last = self._rows().orderBy(F.col("version").desc()).first()
         return dict(last.parts) if last else {}
 
+    def latest_change(self) -> str | None:
+        """Name of the change that made the latest version."""
+        last = self._rows().orderBy(F.col("version").desc()).first()
+        return last.change if last else None
+
     def has(self, change: str) -> bool:
         """Whether a change is part of the latest version."""
         return not self._rows().where(F.col("change") == change).isEmpty()
