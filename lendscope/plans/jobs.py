@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators import approx, core, history, insights, marts, policy, populations, predictors, profiling, quality, repayment, scoring, staging
+from lendscope.operators import approx, core, history, insights, marts, policy, populations, portfolio_loss, predictors, profiling, quality, repayment, scoring, staging
 from lendscope.plans import build, quarantine
 from lendscope.plans.model import CreditModel
 from lendscope.session import work_location
@@ -585,6 +585,11 @@ def screen_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return populations.screen_new_applications(labelled, held_out)
 
 
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit among the held-out applications that defaults in an ordinary and in a bad outcome."""
+    return portfolio_loss.portfolio_loss_distribution(screen_new_applications(spark, data_dir))
+
+
 def build_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model from rows that pass the declared tests; return what was set aside and why."""
     target = work_location(spark, "quarantined-build")
