@@ -1,4 +1,10 @@
-"""The numpy part of the language model: contexts, classes, training steps and log-probabilities."""
+"""The numpy part of the language model: contexts, classes, training steps and log-probabilities.
+
+A word is reached in three steps: its class, its part of the class, and its share of the part.
+The first two are softmaxes over the weights of the word's context; the last is counted.
+Weights lie in rows of 32. Each feature has one row for the classes and ``BANKS`` rows for the
+parts of all classes, which take turns.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +21,25 @@ END = np.uint64(0x656E64)
 GROUPS, OWN_CLASSES = 23, 8
 CLASSES = 1 + OWN_CLASSES + GROUPS
 
+#: Parts of each class, by the last bits of a word's fingerprint, and rows of weights that all classes share for them.
+PARTS, BANKS = 32, 2
+
+#: Rows of a feature, and of a word: as the word before, and as the one before that.
+FEATURE_ROWS = 1 + BANKS
+WORD_ROWS = 2 * FEATURE_ROWS
+
 #: Ways in which the last three words can be spelled; a group more stands for no word.
 SPELLINGS = (GROUPS + 1) ** 3
 
+#: Rare words share the weights of so many hashed ones.
+HASHED = 1024
+
+#: Hashed words and spellings, whose weights every task gets.
+SHARED = HASHED + SPELLINGS
+
+#: Weights stay within this limit. They are kept in steps of 1 / ``SCALE``, and those below ``LEAST_WEIGHT`` as zeros.
+LIMIT, SCALE, LEAST_WEIGHT = 7.9, 16, 0.25
+
 #: Words in one step of training.
 STEP_WORDS = 4096
 
@@ -53,62 +75,108 @@ def joined(parts: list[Tokens]) -> Tokens:
     return Tokens(np.concatenate([x.values for x in parts]), np.concatenate([x.groups for x in parts]), np.concatenate([[0], *offsets]))
 
 
-def contexts(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each word's context: the word before, the one before that, and how the last three are spelled.
+def contexts(tokens: Tokens, places: np.ndarray, words: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """First rows of each word's three features: the word before, the one before that, and how the last three are spelled.
 
-    Returns a key for every feature that the texts can have, the same in all texts, and for each
-    word the places of its three features among these keys.
+    ``places`` are the places of all tokens among ``words``, the distinct ones. Those marked in
+    ``own`` have weights of their own, which follow the shared ones in the same order.
     """
-    n = len(tokens.values)
-    words, place = np.unique(tokens.values, return_inverse=True)
-    since = np.arange(n) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
-    end = np.searchsorted(words, END)
-    back = [np.where(since >= k, np.roll(place, k), end) for k in (1, 2)]
-    spelled = np.zeros(n, np.int64)
+    slots = np.where(own, SHARED + np.cumsum(own) - 1, (mix(words) % np.uint64(HASHED)).astype(np.int64))
+    slot, end = slots[places], slots[np.searchsorted(words, END)] if len(words) else 0
+    since = np.arange(len(places)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
+    rows = np.empty((3, len(places)), np.int32)
+    spelled = np.zeros(len(places), np.int64)
     for k in (1, 2, 3):
         spelled = spelled * (GROUPS + 1) + np.where(since >= k, np.roll(tokens.groups, k) + 1, 0)
-    keys = mix(np.concatenate([words, words + np.uint64(1), np.arange(SPELLINGS, dtype=np.uint64)]))
-    return keys, np.stack([back[0], len(words) + back[1], 2 * len(words) + spelled])
+        if k < 3:
+            rows[k - 1] = np.where(since >= k, np.roll(slot, k), end) * WORD_ROWS + (k - 1) * FEATURE_ROWS
+    rows[2] = (HASHED + spelled) * WORD_ROWS
+    return rows
+
+
+@dataclass
+class Classes:
+    """Words with a class of their own (sorted), and the counts of all words by class and part."""
+
+    own: np.ndarray
+    sizes: np.ndarray
 
+    def __post_init__(self) -> None:
+        of_class = self.sizes.sum(axis=1)
+        self.class_logs = np.log(of_class / of_class.sum()).astype(np.float32)
+        self.part_logs = np.log(self.sizes / of_class[:, None]).astype(np.float32)
 
-def classes(tokens: Tokens, own: np.ndarray) -> np.ndarray:
-    """Class of each word: 0 for the end, then the words in ``own`` (sorted), then the spelling groups."""
-    found = 1 + OWN_CLASSES + tokens.groups
-    if len(own):
-        place = np.minimum(np.searchsorted(own, tokens.values), len(own) - 1)
-        found = np.where(own[place] == tokens.values, 1 + place, found)
-    return np.where(tokens.values == END, 0, found)
+    def of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Class and part of each word: 0 for the end, then the words in ``own``, then the spelling groups."""
+        found = 1 + OWN_CLASSES + tokens.groups
+        if len(self.own):
+            place = np.minimum(np.searchsorted(self.own, tokens.values), len(self.own) - 1)
+            found = np.where(self.own[place] == tokens.values, 1 + place, found)
+        return np.where(tokens.values == END, 0, found), (tokens.values % np.uint64(PARTS)).astype(np.int64)
 
 
-def log_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the softmax over classes, for each context."""
-    total = weights[rows[0]]
+def _softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Probabilities for each context; weights are limited, so no sum can overflow."""
+    total = weights.take(rows[0], axis=0)
     for row in rows[1:]:
-        total += weights[row]
-    total -= total.max(axis=1, keepdims=True)
-    total -= np.log(np.exp(total).sum(axis=1, keepdims=True))
+        total += weights.take(row, axis=0)
+    total += prior
+    np.exp(total, out=total)
+    total /= (total @ np.ones(total.shape[1], np.float32))[:, None]
     return total
 
 
-def train(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """Gradient steps over all words, in place; ``seen`` counts how often each row was used, which shortens its steps."""
-    for start in range(0, len(target), STEP_WORDS):
-        part, wanted = rows[:, start : start + STEP_WORDS], target[start : start + STEP_WORDS]
-        wrong = np.exp(log_shares(weights, part))
-        wrong[np.arange(len(wanted)), wanted] -= 1
-        for row in part:
-            order = np.argsort(row, kind="stable")
-            row = row[order]
-            first = np.flatnonzero(np.append(True, np.diff(row) != 0))
-            used, times = row[first], np.diff(np.append(first, len(row)))
-            seen[used] += times
-            weights[used] -= np.add.reduceat(wrong[order], first, axis=0) * (rate / np.sqrt(seen[used] * times))[:, None].astype(np.float32)
-
-
-def log10_classes(weights: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Logarithm to base 10 of the probability of each word's class in its context."""
-    found = np.empty(len(target))
-    for start in range(0, len(target), STEP_WORDS):
-        part = target[start : start + STEP_WORDS]
-        found[start : start + len(part)] = log_shares(weights, rows[:, start : start + STEP_WORDS])[np.arange(len(part)), part]
-    return found / np.log(10)
+def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, wrong: np.ndarray, rate: float) -> None:
+    """One step for neighbouring equal ``rows`` at once; the more often a row was seen, the shorter its step."""
+    first = np.flatnonzero(np.append(True, np.diff(rows) != 0))
+    used, times = rows[first], np.diff(np.append(first, len(rows)))
+    seen[used] += times
+    steps = np.add.reduceat(wrong, first, axis=0) * (rate / np.sqrt(seen[used] * times))[:, None].astype(np.float32)
+    weights[used] = np.clip(weights[used] - steps, -LIMIT, LIMIT)
+
+
+def train(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, tokens: Tokens, model: Classes, rate: float) -> None:
+    """Gradient steps over all words, in place; ``seen`` counts how often each row was used."""
+    classes, parts = model.of(tokens)
+    for start in range(0, len(classes), STEP_WORDS):
+        upper, target, part = rows[:, start : start + STEP_WORDS], classes[start : start + STEP_WORDS], parts[start : start + STEP_WORDS]
+        each, lower = np.arange(len(target)), (upper + 1 + target % BANKS).astype(np.int32)
+        wrong = _softmax(weights, upper, model.class_logs)
+        wrong[each, target] -= 1
+        inner = _softmax(weights, lower, model.part_logs[target])
+        inner[each, part] -= 1
+        inner[target <= OWN_CLASSES] = 0
+        for row, low in zip(upper, lower, strict=True):
+            order = np.argsort(low, kind="stable")
+            _descend(weights, seen, row[order], wrong[order], rate)
+            _descend(weights, seen, low[order], inner[order], rate)
+
+
+def log10_words(weights: np.ndarray, rows: np.ndarray, tokens: Tokens, counts: np.ndarray, model: Classes) -> np.ndarray:
+    """Logarithm to base 10 of each word's probability in its context; ``counts`` are those of the words in training."""
+    classes, parts = model.of(tokens)
+    found = np.empty(len(classes))
+    for start in range(0, len(classes), STEP_WORDS):
+        span = slice(start, start + STEP_WORDS)
+        target, part = classes[span], parts[span]
+        each = np.arange(len(target))
+        inner = _softmax(weights, rows[:, span] + 1 + target % BANKS, model.part_logs[target])[each, part]
+        share = np.where(target > OWN_CLASSES, inner * (counts[span] + 1) / model.sizes[target, part], 1)
+        found[span] = np.log10(_softmax(weights, rows[:, span], model.class_logs)[each, target]) + np.log10(share)
+    return found
+
+
+def packed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of weights as bytes, a place and a value for each that isn't kept as zero, and where each row begins."""
+    steps = np.rint(np.where(np.abs(weights) < LEAST_WEIGHT, 0, weights) * SCALE).astype(np.int8)
+    row, place = np.nonzero(steps)
+    data = np.stack([place.astype(np.uint8), steps[row, place].view(np.uint8)], axis=1)
+    return data, np.append(0, np.cumsum(np.bincount(row, minlength=len(weights)))) * 2
+
+
+def unpacked(data: bytes, sizes: np.ndarray) -> np.ndarray:
+    """The rows that :func:`packed` made bytes of, of ``sizes`` bytes each."""
+    pairs = np.frombuffer(data, np.uint8).reshape(-1, 2)
+    weights = np.zeros((len(sizes), WORD_ROWS * CLASSES), np.float32)
+    weights[np.repeat(np.arange(len(sizes)), sizes // 2), pairs[:, 0]] = pairs[:, 1].view(np.int8) / np.float32(SCALE)
+    return weights

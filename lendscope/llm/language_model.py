@@ -1,65 +1,61 @@
 """Scoring texts with a maximum-entropy language model trained on the corpus.
 
-The probability of a word is that of its class in the context, by a softmax over hashed
-n-gram and skip features, times its share of the class. Within a class the model's only
-features are the words themselves, for which the best weights are their smoothed counts; so
-that factor is counted, and the other one is trained.
+The probability of a word is that of its class in the context, times that of its part of the
+class in the context, times its share of the part. The first two are softmaxes over hashed
+n-gram and skip features, trained by gradient steps; the last follows from smoothed counts.
 
-Every context seen in training has weights of its own, so they grow with the corpus and stay in
-a table. Texts are handled in blocks, and each block is joined with the weights of its contexts.
+Training works on blocks of neighbouring texts, all at the same time. Each block makes gradient
+steps over its own texts and returns its weights, and Spark averages them per feature, by how
+often each block saw it. So no text is shuffled for it.
 
-Training goes in rounds over different documents. In each, every block takes the weights so
-far, makes gradient steps over its own texts, and returns the changes. Spark averages them per
-feature, by how often each block saw it. The weights of a feature are the sum over all rounds.
-
-Counts of frequent words, a table of fixed size, go to all tasks. Rare words of a document are
-joined with the full counts by a shuffle.
+Every word that a block has several times gets weights of its own as a context, so they grow
+with the corpus and stay in a table, beside the counts of all words. Other words share weights
+by a hash. To score texts, each block of them is joined with the rows of its words.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.class_model import CLASSES, END, OWN_CLASSES, Tokens, classes, contexts, joined, log10_classes, tokens_of, train
+from lendscope.llm.class_model import (
+    CLASSES, END, OWN_CLASSES, PARTS, SHARED, WORD_ROWS, Classes, Tokens, contexts, joined, log10_words, packed, tokens_of, train, unpacked,
+)
 from lendscope.llm.stored import per_batch, stored, text_rows
 from lendscope.llm.words import texts_of
 
-#: Words whose counts every task gets.
-FREQUENT_WORDS = 2**17
-
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 2**25
 
-#: Weights of a context are one number of two bytes for each class.
-WEIGHTS = "key long, seen long, weights binary"
+#: Words that a task trains on at least, if the corpus has so many. Small partitions are put together for it.
+TASK_WORDS = 3_000_000
 
-#: Smaller weights are stored as zeros, so that mostly classes that followed a context take room.
-LEAST_WEIGHT = 0.04
+#: How often a block must have a word for giving it weights of its own.
+OFTEN = 3
 
 RATE = 1.0
 
+#: What is known of a context: how often it was trained, and its weights as bytes.
+WEIGHTS = "key long, seen long, weights binary"
+
 
 @dataclass
 class LanguageModel:
-    """Weights and counts by which texts are scored."""
+    """Counts and weights of all words (``key``, ``n``, ``weights``), and what all texts share."""
 
-    weights: DataFrame
-    own: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    class_sizes: np.ndarray
+    words: DataFrame
+    shared: np.ndarray
+    classes: Classes
     train_tokens: int
     distinct_tokens: int
-    counts: DataFrame
 
 
 def _count(rows: DataFrame) -> DataFrame:
@@ -75,123 +71,118 @@ def _count(rows: DataFrame) -> DataFrame:
     return stored(found.groupBy("word", "spelled").agg(F.sum("n").alias("n")), "word_counts")
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """``rows`` with the number of the block of neighbouring texts that each belongs to."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, done = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
-            ends = done + np.cumsum(sizes)
-            yield batch.append_column("block", pa.array(first + (ends - sizes) // BLOCK_BYTES))
-            done = int(ends[-1]) if len(ends) else done
-
-    id_type = rows.schema["id"].dataType.simpleString()
-    return stored(rows.mapInArrow(number, f"id {id_type}, text binary, block long"), "text_blocks")
-
-
-def _tokens(texts: pa.ChunkedArray) -> Tokens:
-    return joined([tokens_of(x) for chunk in texts.chunks for x in texts_of(chunk)])
+def _classes(counts: DataFrame) -> Classes:
+    """Classes for the most frequent words, and the sizes of all parts of classes: the counts of their words, each plus one."""
+    most = counts.where(F.col("word") != int(END)).orderBy(F.col("n").desc(), "word").limit(OWN_CLASSES).collect()
+    sizes = np.ones((CLASSES, PARTS))
+    for row in counts.groupBy("spelled", F.pmod("word", F.lit(PARTS)).alias("part")).agg(F.sum(F.col("n") + 1).alias("size")).collect():
+        sizes[1 + OWN_CLASSES + row.spelled, row.part] += row.size
+    own = np.sort(np.array([row.word for row in most], np.int64).view(np.uint64))
+    special = counts.where(F.col("word").isin([int(END), *map(int, own.view(np.int64))]))
+    for row in special.collect():
+        # The end and the most frequent words are classes of their own and leave those of their spelling.
+        sizes[1 + OWN_CLASSES + row.spelled, row.word % PARTS] -= row.n + 1
+        sizes[0 if row.word == int(END) else 1 + np.searchsorted(own, np.uint64(row.word % 2**64)), row.word % PARTS] += row.n + 1
+    return Classes(own, sizes)
 
 
-def _vectors(column: pa.Array) -> np.ndarray:
-    """Weights of each row of a binary column."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(-1, CLASSES).astype(np.float32)
+def _tokens(texts: list[pa.Array]) -> Tokens:
+    return joined([tokens_of(x) for column in texts for x in texts_of(column)])
 
 
 def _weight_rows(keys: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    data = np.where(np.abs(weights) < LEAST_WEIGHT, 0, weights).astype(np.float16)
-    offsets = np.arange(len(keys) + 1, dtype=np.int32) * (2 * CLASSES)
-    column = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(seen.astype(np.int64)), column], names=["key", "seen", "weights"])
+    data, offsets = packed(weights)
+    column = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen.astype(np.int64)), column], names=["key", "seen", "weights"])
 
 
-def _placed(keys: np.ndarray, found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the contexts ``keys`` and how often they were seen, from the rows joined to a block."""
-    weights, seen = np.zeros((len(keys), CLASSES), np.float32), np.ones(len(keys))
-    order = np.argsort(keys)
-    ranked = keys[order]
-    for batch in found.to_batches():
-        place = order[np.searchsorted(ranked, batch.column("key").to_numpy().view(np.uint64))]
-        np.add.at(weights, place, _vectors(batch.column("weights")))
-        np.add.at(seen, place, batch.column("seen").to_numpy())
-    return weights, seen
-
-
-def _with_weights(rows: DataFrame, weights: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``work`` with the texts of each block and the weights of all contexts in them."""
+def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Weights of each row of a binary column."""
+    values = column.to_pylist()
+    return unpacked(b"".join(values), np.fromiter(map(len, values), np.int64, len(values)))
 
-    def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        blocks, found = batch.column("block").to_numpy(), []
-        for block in np.unique(blocks):
-            keys, places = contexts(_tokens(pa.chunked_array([batch.column("text").filter(pa.array(blocks == block))])))
-            keys = keys[np.bincount(places.ravel(), minlength=len(keys)) > 0]
-            found.append((np.full(len(keys), block), keys.view(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["block", "key"])
 
-    keys = rows.select("block", "text").mapInArrow(per_batch(needed), "block long, key long").distinct()
-    return rows.groupBy("block").cogroup(keys.join(weights, "key").groupBy("block")).applyInArrow(work, schema)
+def _learn(texts: list[pa.Array], classes: Classes) -> pa.RecordBatch:
+    """Weights after gradient steps over some texts: the shared ones, and those of the words that stand there often."""
+    tokens = _tokens(texts)
+    words, places = np.unique(tokens.values, return_inverse=True)
+    own = np.bincount(places, minlength=len(words)) >= OFTEN
+    weights = np.zeros(((SHARED + int(own.sum())) * WORD_ROWS, CLASSES), np.float32)
+    seen = np.ones(len(weights), np.float32)
+    train(weights, seen, contexts(tokens, places, words, own), tokens, classes, RATE)
+    times = seen.reshape(-1, WORD_ROWS).max(axis=1) - 1
+    keys = np.append(np.arange(SHARED), words[own].view(np.int64))
+    used = times > 0
+    return _weight_rows(keys[used], times[used], weights.reshape(len(times), -1)[used])
 
 
-def _round(rows: DataFrame, weights: DataFrame, own: np.ndarray) -> DataFrame:
-    """Changes of the weights by one round of gradient steps over ``rows``, and how often each feature was seen in it."""
+def _train(rows: DataFrame, classes: Classes, tasks: int) -> DataFrame:
+    """Weights of all contexts, averaged over the blocks that trained them."""
 
-    def learn(texts: pa.Table, found: pa.Table) -> pa.Table:
-        if not len(texts):
-            return pa.Table.from_batches([_weight_rows(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, CLASSES)))])
-        tokens = _tokens(texts["text"])
-        keys, places = contexts(tokens)
-        before, times = _placed(keys, found)
-        after, count = before.copy(), times.copy()
-        train(after, count, places, classes(tokens, own), RATE)
-        used = count > times
-        return pa.Table.from_batches([_weight_rows(keys[used], (count - times)[used], (after - before)[used])])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, size = [], 0
+        for batch in batches:
+            column = batch.column("text")
+            texts, size = [*texts, column], size + column.nbytes
+            if size >= BLOCK_BYTES:
+                yield _learn(texts, classes)
+                texts, size = [], 0
+        if sum(map(len, texts)):
+            yield _learn(texts, classes)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, CLASSES))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            count = batch.column("seen").to_numpy()
-            keys, seen = np.append(keys, batch.column("key").to_numpy()), np.append(seen, count)
-            sums = np.concatenate([sums, _vectors(batch.column("weights")) * count[:, None]])
-            first = np.flatnonzero(np.append(True, np.diff(keys) != 0))
-            keys, seen, sums = keys[first], np.add.reduceat(seen, first), np.add.reduceat(sums, first, axis=0)
-            # The next batch may go on with the last key.
-            yield _weight_rows(keys[:-1], seen[:-1], sums[:-1] / seen[:-1, None])
-            keys, seen, sums = keys[-1:], seen[-1:], sums[-1:]
+        keys, seen, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, WORD_ROWS * CLASSES), np.float32)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 10_000):
+                batch = whole.slice(start, 10_000)
+                count = batch.column("seen").to_numpy()
+                keys, seen = np.append(keys, batch.column("key").to_numpy()), np.append(seen, count)
+                sums = np.concatenate([sums, _vectors(batch.column("weights")) * count[:, None].astype(np.float32)])
+                first = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+                keys, seen, sums = keys[first], np.add.reduceat(seen, first), np.add.reduceat(sums, first, axis=0)
+                # The next rows may go on with the last key.
+                yield _weight_rows(keys[:-1], seen[:-1], sums[:-1] / seen[:-1, None])
+                keys, seen, sums = keys[-1:], seen[-1:], sums[-1:]
         if len(keys):
             yield _weight_rows(keys, seen, sums / seen[:, None])
 
     # Sorted, so that sums don't depend on which task ended first.
-    changes = _with_weights(rows, weights, learn, WEIGHTS).repartition("key").sortWithinPartitions("key", "seen", "weights")
-    return stored(changes.mapInArrow(average, WEIGHTS), "context_weights")
+    found = rows.select("text").coalesce(tasks).mapInArrow(learn, WEIGHTS).repartition("key").sortWithinPartitions("key", "seen", "weights")
+    return found.mapInArrow(average, WEIGHTS)
 
 
-def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", rounds: int = 2) -> LanguageModel:
-    """Count all words of ``documents`` and train the class model on all of them, a part in each round."""
-    rows = _in_blocks(text_rows(documents, id_column, text_column))
+def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LanguageModel:
+    """Count all words of ``documents`` and train the weights of their contexts on all of them.
+
+    A null or blank text is just its end. Without documents, all words are equally unknown.
+    """
+    rows = text_rows(documents, id_column, text_column)
     counts = _count(rows)
-    most = counts.where(F.col("word") != int(END)).orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).toArrow()
-    words, n = most["word"].to_numpy().view(np.uint64), most["n"].to_numpy()
-    own = np.sort(words[:OWN_CLASSES])
-    order = np.argsort(words)
-
-    sizes = np.zeros(CLASSES)
-    tokens = distinct = 0
-    for row in counts.groupBy("spelled").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect():
-        sizes[1 + OWN_CLASSES + row.spelled] += row.n + row.distinct
-        tokens, distinct = tokens + row.n, distinct + row.distinct
-    special = counts.where(F.col("word").isin([int(END), *map(int, own.view(np.int64))]))
-    for row in special.collect():
-        # The end and the most frequent words are classes of their own and leave those of their spelling.
-        sizes[1 + OWN_CLASSES + row.spelled] -= row.n + 1
+    classes = _classes(counts)
+    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
+    tokens = total.tokens or 0
+    weights = _train(rows, classes, max(1, tokens // TASK_WORDS)).drop("seen")
+    words = stored(counts.select(F.col("word").alias("key"), "n").join(weights, "key", "full"), "context_weights")
+    # Only shared weights have no count. Their number is fixed.
+    found = words.where("n IS NULL").select("key", "weights").toArrow()
+    shared = np.zeros((SHARED, WORD_ROWS * CLASSES), np.float32)
+    shared[found["key"].to_numpy()] = _vectors(found["weights"])
+    return LanguageModel(words.where("n IS NOT NULL"), shared, classes, tokens, total.distinct)
 
-    weights = documents.sparkSession.createDataFrame([], WEIGHTS).where(F.lit(False))
-    for turn in range(rounds):
-        part = rows.where(F.pmod(F.xxhash64(F.octet_length("text"), "id"), F.lit(rounds)) == turn)
-        weights = weights.unionByName(_round(part, weights, own))
-    return LanguageModel(weights, own, words[order], n[order], sizes, tokens, distinct, counts)
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` with the number of the block of neighbouring texts that each belongs to."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, done = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+            ends = done + np.cumsum(sizes)
+            yield batch.append_column("block", pa.array(first + (ends - sizes) // BLOCK_BYTES))
+            done = int(ends[-1]) if len(ends) else done
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return stored(rows.mapInArrow(number, f"id {id_type}, text binary, block long"), "text_blocks")
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -202,48 +193,37 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
     A null or blank text is just its end. Null ids and repeated rows are scored like others.
     """
     rows = _in_blocks(text_rows(documents, id_column, text_column))
-    id_type = rows.schema["id"].dataType.simpleString()
-    table = (model.own, model.frequent, model.frequent_counts, model.class_sizes)
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+    shared = documents.sparkSession.sparkContext.broadcast((model.shared, model.classes))
+    all_words = math.log10(model.train_tokens + model.distinct_tokens + 1)
+
+    def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        blocks, found = batch.column("block").to_numpy(), []
+        for block in np.unique(blocks):
+            words = np.unique(_tokens([batch.column("text").filter(pa.array(blocks == block))]).values)
+            found.append((np.full(len(words), block), words.view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["block", "key"])
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        own, frequent, frequent_counts, class_sizes = shared.value
-        tokens = _tokens(texts["text"])
+        shared_weights, classes = shared.value
+        tokens = _tokens(texts["text"].chunks)
         text = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
-        keys, places = contexts(tokens)
-        target = classes(tokens, own)
-        chance = log10_classes(_placed(keys, found)[0], places, target)
-        known = np.zeros(len(text), np.int64)
-        if len(frequent):
-            place = np.minimum(np.searchsorted(frequent, tokens.values), len(frequent) - 1)
-            known = np.where(frequent[place] == tokens.values, frequent_counts[place], 0)
-        counted = (known > 0) | (tokens.values == END)
-        shares = target > OWN_CLASSES
-        chance = chance - np.where(shares, np.log10(class_sizes[target] + 1), 0)
-        logs = np.where(counted & (tokens.values != END), np.log10(known + 1), 0)
-        sums = [np.bincount(text, x, len(texts)) for x in (counted & (tokens.values != END), logs, chance + np.where(shares, logs, 0))]
-        sizes = np.bincount(text[~counted], minlength=len(texts))
-        rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(tokens.values[~counted].view(np.int64)))
+        words, places = np.unique(tokens.values, return_inverse=True)
+        found = found.take(np.argsort(found["key"].to_numpy().view(np.uint64)))
+        place = np.searchsorted(words, found["key"].to_numpy().view(np.uint64))
+        counts, own = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        counts[place] = found["n"].to_numpy()
+        trained = found["weights"].is_valid()
+        own[place] = trained.to_numpy()
+        weights = np.concatenate([shared_weights, _vectors(found["weights"].filter(trained))]).reshape(-1, CLASSES)
+        n = counts[places]
+        chances = log10_words(weights, contexts(tokens, places, words, own), tokens, n, classes)
+        sums = [np.bincount(text, x, len(texts)) for x in (n > 0, np.log10(n + 1) - all_words, chances)]
         columns = [np.diff(tokens.offsets), sums[0].astype(np.int64), *sums[1:]]
-        return pa.table([texts["id"], *map(pa.array, columns), rare], names=["id", "n_tokens", "n_known", "logs", "chance", "rare"])
-
-    schema = f"id {id_type}, n_tokens long, n_known long, logs double, chance double, rare array<long>"
-    # Rows are numbered as they are written, so each keeps its number however often it is read.
-    partial = stored(_with_weights(rows, model.weights, score, schema).withColumn("row", F.monotonically_increasing_id()), "partial_scores")
-    rare = partial.select("row", F.explode("rare").alias("rare")).groupBy("row", "rare").agg(F.count("*").alias("times"))
-    found = (
-        rare.join(model.counts, F.col("rare") == F.col("word"))
-        .groupBy("row")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    )
-    ends = model.counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    more: Column = F.coalesce("more_logs", F.lit(0.0))
-    all_words = math.log10(model.train_tokens + model.distinct_tokens + 1)
-    return partial.drop("rare").join(found, "row", "left").select(
-        F.col("id").alias(id_column),
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + more + math.log10(ends + 1) - F.col("n_tokens") * all_words).alias("base_score"),
-        (F.col("chance") + more).alias("score"),
-    )
+        return pa.table([texts["id"], *map(pa.array, columns)], names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    # Partitioned by word for the join already, so that finding distinct ones needs no shuffle more.
+    keys = rows.select("block", "text").mapInArrow(per_batch(needed), "block long, key long").repartition("key").distinct()
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
+    scored = rows.groupBy("block").cogroup(keys.join(model.words, "key").groupBy("block")).applyInArrow(score, schema)
+    return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
