@@ -2,8 +2,7 @@
 
 A word is reached in three steps: its class, its part of the class, and its share of the part.
 The first two are softmaxes over the weights of the word's context; the last is counted.
-Weights lie in rows of 32. Each feature has one row for the classes and ``BANKS`` rows for the
-parts of all classes, which take turns.
+Each feature has a row of weights, for the classes and for the parts, which all classes share.
 """
 
 from __future__ import annotations
@@ -21,12 +20,11 @@ END = np.uint64(0x656E64)
 GROUPS, OWN_CLASSES = 23, 8
 CLASSES = 1 + OWN_CLASSES + GROUPS
 
-#: Parts of each class, by the last bits of a word's fingerprint, and rows of weights that all classes share for them.
-PARTS, BANKS = 32, 2
+#: Parts of each class, by the last bits of a word's fingerprint; as many as classes, so that both softmaxes are one step.
+PARTS = CLASSES
 
-#: Rows of a feature, and of a word: as the word before, and as the one before that.
-FEATURE_ROWS = 1 + BANKS
-WORD_ROWS = 2 * FEATURE_ROWS
+#: Weights of a feature, and features of a word: as the word before, and as the one before that.
+WIDTH, WORD_ROWS = CLASSES + PARTS, 2
 
 #: Ways in which the last three words can be spelled; a group more stands for no word.
 SPELLINGS = (GROUPS + 1) ** 3
@@ -76,7 +74,7 @@ def joined(parts: list[Tokens]) -> Tokens:
 
 
 def contexts(tokens: Tokens, places: np.ndarray, words: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """First rows of each word's three features: the word before, the one before that, and how the last three are spelled.
+    """Rows of each word's three features: the word before, the one before that, and how the last three are spelled.
 
     ``places`` are the places of all tokens among ``words``, the distinct ones. Those marked in
     ``own`` have weights of their own, which follow the shared ones in the same order.
@@ -89,7 +87,7 @@ def contexts(tokens: Tokens, places: np.ndarray, words: np.ndarray, own: np.ndar
     for k in (1, 2, 3):
         spelled = spelled * (GROUPS + 1) + np.where(since >= k, np.roll(tokens.groups, k) + 1, 0)
         if k < 3:
-            rows[k - 1] = np.where(since >= k, np.roll(slot, k), end) * WORD_ROWS + (k - 1) * FEATURE_ROWS
+            rows[k - 1] = np.where(since >= k, np.roll(slot, k), end) * WORD_ROWS + k - 1
     rows[2] = (HASHED + spelled) * WORD_ROWS
     return rows
 
@@ -115,41 +113,55 @@ class Classes:
         return np.where(tokens.values == END, 0, found), (tokens.values % np.uint64(PARTS)).astype(np.int64)
 
 
-def _softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Probabilities for each context; weights are limited, so no sum can overflow."""
-    total = weights.take(rows[0], axis=0)
+def _chances(weights: np.ndarray, rows: np.ndarray, model: Classes, target: np.ndarray) -> np.ndarray:
+    """Probabilities of all classes, and of the parts of the ``target`` class, for each context.
+
+    ``weights`` may be kept in steps. They are limited, so no sum can overflow.
+    """
+    total = weights.take(rows[0], axis=0).astype(np.float32, copy=False)
     for row in rows[1:]:
         total += weights.take(row, axis=0)
-    total += prior
+    if weights.dtype == np.int8:
+        total /= SCALE
+    total[:, :CLASSES] += model.class_logs
+    total[:, CLASSES:] += model.part_logs.take(target, axis=0)
     np.exp(total, out=total)
-    total /= (total @ np.ones(total.shape[1], np.float32))[:, None]
+    halves = total.reshape(-1, CLASSES)
+    halves /= (halves @ np.ones(CLASSES, np.float32))[:, None]
     return total
 
 
 def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, wrong: np.ndarray, rate: float) -> None:
-    """One step for neighbouring equal ``rows`` at once; the more often a row was seen, the shorter its step."""
-    first = np.flatnonzero(np.append(True, np.diff(rows) != 0))
+    """One step for each of ``rows``, with all that was wrong there; the more often a row was seen, the shorter its step."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     used, times = rows[first], np.diff(np.append(first, len(rows)))
+    steps = wrong.take(order[first], axis=0)
+    # Most rows occur once; only the others need sums.
+    often = np.flatnonzero(times > 1)
+    if len(often):
+        repeated = order[np.repeat(times > 1, times)]
+        steps[often] = np.add.reduceat(wrong.take(repeated, axis=0), np.append(0, np.cumsum(times[often])[:-1]), axis=0)
     seen[used] += times
-    steps = np.add.reduceat(wrong, first, axis=0) * (rate / np.sqrt(seen[used] * times))[:, None].astype(np.float32)
-    weights[used] = np.clip(weights[used] - steps, -LIMIT, LIMIT)
+    steps *= (-rate / np.sqrt(seen[used] * times))[:, None].astype(np.float32)
+    steps += weights.take(used, axis=0)
+    weights[used] = np.clip(steps, -LIMIT, LIMIT, out=steps)
 
 
 def train(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, tokens: Tokens, model: Classes, rate: float) -> None:
     """Gradient steps over all words, in place; ``seen`` counts how often each row was used."""
     classes, parts = model.of(tokens)
     for start in range(0, len(classes), STEP_WORDS):
-        upper, target, part = rows[:, start : start + STEP_WORDS], classes[start : start + STEP_WORDS], parts[start : start + STEP_WORDS]
-        each, lower = np.arange(len(target)), (upper + 1 + target % BANKS).astype(np.int32)
-        wrong = _softmax(weights, upper, model.class_logs)
+        span = slice(start, start + STEP_WORDS)
+        target, each = classes[span], np.arange(len(classes[span]))
+        wrong = _chances(weights, rows[:, span], model, target)
         wrong[each, target] -= 1
-        inner = _softmax(weights, lower, model.part_logs[target])
-        inner[each, part] -= 1
-        inner[target <= OWN_CLASSES] = 0
-        for row, low in zip(upper, lower, strict=True):
-            order = np.argsort(low, kind="stable")
-            _descend(weights, seen, row[order], wrong[order], rate)
-            _descend(weights, seen, low[order], inner[order], rate)
+        wrong[each, CLASSES + parts[span]] -= 1
+        # A word that is a class of its own has no parts.
+        wrong[target <= OWN_CLASSES, CLASSES:] = 0
+        for row in rows[:, span]:
+            _descend(weights, seen, row, wrong, rate)
 
 
 def log10_words(weights: np.ndarray, rows: np.ndarray, tokens: Tokens, counts: np.ndarray, model: Classes) -> np.ndarray:
@@ -158,11 +170,10 @@ def log10_words(weights: np.ndarray, rows: np.ndarray, tokens: Tokens, counts: n
     found = np.empty(len(classes))
     for start in range(0, len(classes), STEP_WORDS):
         span = slice(start, start + STEP_WORDS)
-        target, part = classes[span], parts[span]
-        each = np.arange(len(target))
-        inner = _softmax(weights, rows[:, span] + 1 + target % BANKS, model.part_logs[target])[each, part]
-        share = np.where(target > OWN_CLASSES, inner * (counts[span] + 1) / model.sizes[target, part], 1)
-        found[span] = np.log10(_softmax(weights, rows[:, span], model.class_logs)[each, target]) + np.log10(share)
+        target, part, each = classes[span], parts[span], np.arange(len(classes[span]))
+        chances = _chances(weights, rows[:, span], model, target)
+        share = chances[each, CLASSES + part] * (counts[span] + 1) / model.sizes[target, part]
+        found[span] = np.log10(chances[each, target]) + np.log10(np.where(target > OWN_CLASSES, share, 1))
     return found
 
 
@@ -175,8 +186,8 @@ def packed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def unpacked(data: bytes, sizes: np.ndarray) -> np.ndarray:
-    """The rows that :func:`packed` made bytes of, of ``sizes`` bytes each."""
+    """Steps of the rows that :func:`packed` made bytes of, of ``sizes`` bytes each."""
     pairs = np.frombuffer(data, np.uint8).reshape(-1, 2)
-    weights = np.zeros((len(sizes), WORD_ROWS * CLASSES), np.float32)
-    weights[np.repeat(np.arange(len(sizes)), sizes // 2), pairs[:, 0]] = pairs[:, 1].view(np.int8) / np.float32(SCALE)
-    return weights
+    steps = np.zeros((len(sizes), WORD_ROWS * WIDTH), np.int8)
+    steps[np.repeat(np.arange(len(sizes)), sizes // 2), pairs[:, 0]] = pairs[:, 1].view(np.int8)
+    return steps

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.class_model import (
-    CLASSES, END, OWN_CLASSES, PARTS, SHARED, WORD_ROWS, Classes, Tokens, contexts, joined, log10_words, packed, tokens_of, train, unpacked,
+    CLASSES, END, OWN_CLASSES, PARTS, SCALE, SHARED, WIDTH, WORD_ROWS, Classes, Tokens, contexts, joined, log10_words, packed, tokens_of, train, unpacked,
 )
 from lendscope.llm.stored import per_batch, stored, text_rows
 from lendscope.llm.words import texts_of
@@ -43,6 +43,9 @@ OFTEN = 3
 
 RATE = 1.0
 
+#: Rows of weights that are packed or averaged at once.
+BATCH_ROWS = 10_000
+
 #: What is known of a context: how often it was trained, and its weights as bytes.
 WEIGHTS = "key long, seen long, weights binary"
 
@@ -97,23 +100,25 @@ def _weight_rows(keys: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> pa.
 
 
 def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Weights of each row of a binary column."""
+    """Weights of each row of a binary column, in steps."""
     values = column.to_pylist()
     return unpacked(b"".join(values), np.fromiter(map(len, values), np.int64, len(values)))
 
 
-def _learn(texts: list[pa.Array], classes: Classes) -> pa.RecordBatch:
+def _learn(texts: list[pa.Array], classes: Classes) -> Iterator[pa.RecordBatch]:
     """Weights after gradient steps over some texts: the shared ones, and those of the words that stand there often."""
     tokens = _tokens(texts)
     words, places = np.unique(tokens.values, return_inverse=True)
     own = np.bincount(places, minlength=len(words)) >= OFTEN
-    weights = np.zeros(((SHARED + int(own.sum())) * WORD_ROWS, CLASSES), np.float32)
+    weights = np.zeros(((SHARED + int(own.sum())) * WORD_ROWS, WIDTH), np.float32)
     seen = np.ones(len(weights), np.float32)
     train(weights, seen, contexts(tokens, places, words, own), tokens, classes, RATE)
     times = seen.reshape(-1, WORD_ROWS).max(axis=1) - 1
     keys = np.append(np.arange(SHARED), words[own].view(np.int64))
-    used = times > 0
-    return _weight_rows(keys[used], times[used], weights.reshape(len(times), -1)[used])
+    weights = weights.reshape(len(times), -1)
+    for start in range(0, len(times), BATCH_ROWS):
+        used = start + np.flatnonzero(times[start : start + BATCH_ROWS])
+        yield _weight_rows(keys[used], times[used], weights[used])
 
 
 def _train(rows: DataFrame, classes: Classes, tasks: int) -> DataFrame:
@@ -125,19 +130,19 @@ def _train(rows: DataFrame, classes: Classes, tasks: int) -> DataFrame:
             column = batch.column("text")
             texts, size = [*texts, column], size + column.nbytes
             if size >= BLOCK_BYTES:
-                yield _learn(texts, classes)
+                yield from _learn(texts, classes)
                 texts, size = [], 0
         if sum(map(len, texts)):
-            yield _learn(texts, classes)
+            yield from _learn(texts, classes)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, seen, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, WORD_ROWS * CLASSES), np.float32)
+        keys, seen, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, WORD_ROWS * WIDTH), np.float32)
         for whole in batches:
-            for start in range(0, whole.num_rows, 10_000):
-                batch = whole.slice(start, 10_000)
+            for start in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(start, BATCH_ROWS)
                 count = batch.column("seen").to_numpy()
                 keys, seen = np.append(keys, batch.column("key").to_numpy()), np.append(seen, count)
-                sums = np.concatenate([sums, _vectors(batch.column("weights")) * count[:, None].astype(np.float32)])
+                sums = np.concatenate([sums, _vectors(batch.column("weights")) * (count[:, None] / np.float32(SCALE))])
                 first = np.flatnonzero(np.append(True, np.diff(keys) != 0))
                 keys, seen, sums = keys[first], np.add.reduceat(seen, first), np.add.reduceat(sums, first, axis=0)
                 # The next rows may go on with the last key.
@@ -165,7 +170,7 @@ def fit_language_model(documents: DataFrame, id_column: str = "doc_id", text_col
     words = stored(counts.select(F.col("word").alias("key"), "n").join(weights, "key", "full"), "context_weights")
     # Only shared weights have no count. Their number is fixed.
     found = words.where("n IS NULL").select("key", "weights").toArrow()
-    shared = np.zeros((SHARED, WORD_ROWS * CLASSES), np.float32)
+    shared = np.zeros((SHARED, WORD_ROWS * WIDTH), np.int8)
     shared[found["key"].to_numpy()] = _vectors(found["weights"])
     return LanguageModel(words.where("n IS NOT NULL"), shared, classes, tokens, total.distinct)
 
@@ -214,7 +219,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
         counts[place] = found["n"].to_numpy()
         trained = found["weights"].is_valid()
         own[place] = trained.to_numpy()
-        weights = np.concatenate([shared_weights, _vectors(found["weights"].filter(trained))]).reshape(-1, CLASSES)
+        weights = np.concatenate([shared_weights, _vectors(found["weights"].filter(trained))]).reshape(-1, WIDTH)
         n = counts[places]
         chances = log10_words(weights, contexts(tokens, places, words, own), tokens, n, classes)
         sums = [np.bincount(text, x, len(texts)) for x in (n > 0, np.log10(n + 1) - all_words, chances)]

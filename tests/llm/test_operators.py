@@ -8,9 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendscope.llm.archives import read_archive, write_archive
+from lendscope.llm.class_model import (
+    CLASSES, END, OWN_CLASSES, PARTS, SHARED, WIDTH, WORD_ROWS, Classes, Tokens, contexts, log10_words, tokens_of, train,
+)
 from lendscope.llm.fm_index import Index
 from lendscope.llm.language_model import fit_language_model, score_texts
 from lendscope.llm.mixing import mix_sources, mixed_documents
@@ -21,6 +25,7 @@ from lendscope.llm.set_join import link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
 from lendscope.llm.toxicity import fit_linear, fit_toxicity_chain, score_toxicity, train_chain
 from lendscope.llm.vector_links import link_vectors
+from lendscope.llm.words import texts_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -316,3 +321,33 @@ def test_toxicity_of_odd_rows_and_without_labels(spark, odd):
         assert all(0 <= r.label_score <= 1 and 0 <= r.toxic_score <= 1 for r in scores)
     assert {r.toxic_score for r in scores} == {0.5}
     assert score_toxicity(odd.limit(0), chain).count() == 0
+
+
+def test_chances_of_all_words_add_up_to_one():
+    # After any context, the words seen in training and one new word for each part of each class share the whole probability.
+    words = [f"{chr(97 + i % 26)}{i}" for i in range(500)]
+    pick = random.Random(4)
+
+    text = " ".join(pick.choices(words, range(1, 501), k=3000))
+    seen = tokens_of(next(texts_of(pa.array([text.encode()]))))
+    values, first, places, n = np.unique(seen.values, return_index=True, return_inverse=True, return_counts=True)
+    ranked = values[np.argsort(-n, kind="stable")]
+    own = np.sort(ranked[ranked != END][:OWN_CLASSES])
+    model = Classes(own, np.ones((CLASSES, PARTS)))
+    target, part = model.of(Tokens(values, seen.groups[first], np.array([0, len(values)])))
+    sizes = np.ones((CLASSES, PARTS))
+    np.add.at(sizes, (target, part), n + 1)
+    model = Classes(own, sizes)
+    everything = np.ones(len(values), bool)
+    weights = np.zeros(((SHARED + len(values)) * WORD_ROWS, WIDTH), np.float32)
+    train(weights, np.ones(len(weights), np.float32), contexts(seen, places, values, everything), seen, model, 1.0)
+
+    # Every known word after the same context, by putting each in the place of the last.
+    context = contexts(seen, places, values, everything)[:, 100]
+    asked = Tokens(values, seen.groups[first], np.array([0, len(values)]))
+    known = 10 ** log10_words(weights, np.repeat(context[:, None], len(values), axis=1), asked, n, model)
+    upper = weights[context].sum(axis=0)
+    of_class = np.exp(upper[:CLASSES] + model.class_logs)
+    of_part = np.exp(upper[CLASSES:] + model.part_logs)
+    new = (of_class / of_class.sum())[:, None] * of_part / of_part.sum(axis=1, keepdims=True) / sizes
+    assert math.isclose(known.sum() + new[1 + OWN_CLASSES :].sum(), 1, abs_tol=1e-4)
