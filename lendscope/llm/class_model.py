@@ -66,24 +66,28 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(values, groups, offsets)
 
 
-def joined(parts: list[Tokens]) -> Tokens:
-    """Several runs of texts as one."""
-    ends = np.cumsum([0, *(len(x.values) for x in parts)])
-    offsets = [x.offsets[1:] + end for x, end in zip(parts, ends, strict=False)]
-    return Tokens(np.concatenate([x.values for x in parts]), np.concatenate([x.groups for x in parts]), np.concatenate([[0], *offsets]))
+def found_at(values: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Place of each value among the sorted ``words``, or -1."""
+    if not len(words):
+        return np.full(len(values), -1)
+    distinct, places = np.unique(values, return_inverse=True)
+    place = np.minimum(np.searchsorted(words, distinct), len(words) - 1)
+    return np.where(words[place] == distinct, place, -1)[places]
 
 
-def contexts(tokens: Tokens, places: np.ndarray, words: np.ndarray, own: np.ndarray) -> np.ndarray:
+def contexts(tokens: Tokens, own: np.ndarray) -> np.ndarray:
     """Rows of each word's three features: the word before, the one before that, and how the last three are spelled.
 
-    ``places`` are the places of all tokens among ``words``, the distinct ones. Those marked in
-    ``own`` have weights of their own, which follow the shared ones in the same order.
+    The sorted words in ``own`` have weights of their own, which follow the shared ones in the same order.
     """
-    slots = np.where(own, SHARED + np.cumsum(own) - 1, (mix(words) % np.uint64(HASHED)).astype(np.int64))
-    slot, end = slots[places], slots[np.searchsorted(words, END)] if len(words) else 0
-    since = np.arange(len(places)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
-    rows = np.empty((3, len(places)), np.int32)
-    spelled = np.zeros(len(places), np.int64)
+    # An end stands before the first word, too.
+    values = np.append(tokens.values, END)
+    place = found_at(values, own)
+    slot = np.where(place >= 0, SHARED + place, (mix(values) % np.uint64(HASHED)).astype(np.int64))
+    slot, end = slot[:-1], slot[-1]
+    since = np.arange(len(slot)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
+    rows = np.empty((3, len(slot)), np.int32)
+    spelled = np.zeros(len(slot), np.int64)
     for k in (1, 2, 3):
         spelled = spelled * (GROUPS + 1) + np.where(since >= k, np.roll(tokens.groups, k) + 1, 0)
         if k < 3:

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.class_model import (
-    CLASSES, END, OWN_CLASSES, PARTS, SCALE, SHARED, WIDTH, WORD_ROWS, Classes, Tokens, contexts, joined, log10_words, packed, tokens_of, train, unpacked,
+    CLASSES, END, OWN_CLASSES, PARTS, SCALE, SHARED, WIDTH, WORD_ROWS, Classes, Tokens, contexts, found_at, log10_words, packed, tokens_of, train,
+    unpacked,
 )
 from lendscope.llm.stored import per_batch, stored, text_rows
 from lendscope.llm.words import texts_of
@@ -89,8 +90,9 @@ def _classes(counts: DataFrame) -> Classes:
     return Classes(own, sizes)
 
 
-def _tokens(texts: list[pa.Array]) -> Tokens:
-    return joined([tokens_of(x) for column in texts for x in texts_of(column)])
+def _tokens(texts: list[pa.Array]) -> Iterator[Tokens]:
+    """The words of all texts, some texts at a time; a block's words all at once would take much memory."""
+    return (tokens_of(x) for column in texts for x in texts_of(column))
 
 
 def _weight_rows(keys: np.ndarray, seen: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
@@ -107,14 +109,14 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _learn(texts: list[pa.Array], classes: Classes) -> Iterator[pa.RecordBatch]:
     """Weights after gradient steps over some texts: the shared ones, and those of the words that stand there often."""
-    tokens = _tokens(texts)
-    words, places = np.unique(tokens.values, return_inverse=True)
-    own = np.bincount(places, minlength=len(words)) >= OFTEN
-    weights = np.zeros(((SHARED + int(own.sum())) * WORD_ROWS, WIDTH), np.float32)
+    words, n = np.unique(np.concatenate([tokens.values for tokens in _tokens(texts)]), return_counts=True)
+    own = words[n >= OFTEN]
+    weights = np.zeros(((SHARED + len(own)) * WORD_ROWS, WIDTH), np.float32)
     seen = np.ones(len(weights), np.float32)
-    train(weights, seen, contexts(tokens, places, words, own), tokens, classes, RATE)
+    for tokens in _tokens(texts):
+        train(weights, seen, contexts(tokens, own), tokens, classes, RATE)
     times = seen.reshape(-1, WORD_ROWS).max(axis=1) - 1
-    keys = np.append(np.arange(SHARED), words[own].view(np.int64))
+    keys = np.append(np.arange(SHARED), own.view(np.int64))
     weights = weights.reshape(len(times), -1)
     for start in range(0, len(times), BATCH_ROWS):
         used = start + np.flatnonzero(times[start : start + BATCH_ROWS])
@@ -204,27 +206,28 @@ def score_texts(documents: DataFrame, model: LanguageModel, id_column: str = "do
     def needed(batch: pa.RecordBatch) -> pa.RecordBatch:
         blocks, found = batch.column("block").to_numpy(), []
         for block in np.unique(blocks):
-            words = np.unique(_tokens([batch.column("text").filter(pa.array(blocks == block))]).values)
+            texts = batch.column("text").filter(pa.array(blocks == block))
+            words = np.unique(np.concatenate([tokens.values for tokens in _tokens([texts])]))
             found.append((np.full(len(words), block), words.view(np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=["block", "key"])
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         shared_weights, classes = shared.value
-        tokens = _tokens(texts["text"].chunks)
-        text = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
-        words, places = np.unique(tokens.values, return_inverse=True)
         found = found.take(np.argsort(found["key"].to_numpy().view(np.uint64)))
-        place = np.searchsorted(words, found["key"].to_numpy().view(np.uint64))
-        counts, own = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        counts[place] = found["n"].to_numpy()
+        words, counts = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
         trained = found["weights"].is_valid()
-        own[place] = trained.to_numpy()
+        own = words[trained.to_numpy()]
         weights = np.concatenate([shared_weights, _vectors(found["weights"].filter(trained))]).reshape(-1, WIDTH)
-        n = counts[places]
-        chances = log10_words(weights, contexts(tokens, places, words, own), tokens, n, classes)
-        sums = [np.bincount(text, x, len(texts)) for x in (n > 0, np.log10(n + 1) - all_words, chances)]
-        columns = [np.diff(tokens.offsets), sums[0].astype(np.int64), *sums[1:]]
-        return pa.table([texts["id"], *map(pa.array, columns)], names=["id", "n_tokens", "n_known", "base_score", "score"])
+        parts = []
+        for tokens in _tokens(texts["text"].chunks):
+            place = found_at(tokens.values, words)
+            n = np.where(place >= 0, np.append(counts, 0)[place], 0)
+            chances = log10_words(weights, contexts(tokens, own), tokens, n, classes)
+            each = (n > 0, np.log10(n + 1) - all_words, chances)
+            parts.append([np.diff(tokens.offsets), *(np.add.reduceat(x, tokens.offsets[:-1], dtype=float) for x in each)])
+        n_tokens, known, base, chance = (np.concatenate(x) for x in zip(*parts, strict=True))
+        columns = [texts["id"], *map(pa.array, (n_tokens, known.astype(np.int64), base, chance))]
+        return pa.table(columns, names=["id", "n_tokens", "n_known", "base_score", "score"])
 
     # Partitioned by word for the join already, so that finding distinct ones needs no shuffle more.
     keys = rows.select("block", "text").mapInArrow(per_batch(needed), "block long, key long").repartition("key").distinct()

@@ -330,7 +330,7 @@ def test_chances_of_all_words_add_up_to_one():
 
     text = " ".join(pick.choices(words, range(1, 501), k=3000))
     seen = tokens_of(next(texts_of(pa.array([text.encode()]))))
-    values, first, places, n = np.unique(seen.values, return_index=True, return_inverse=True, return_counts=True)
+    values, first, n = np.unique(seen.values, return_index=True, return_counts=True)
     ranked = values[np.argsort(-n, kind="stable")]
     own = np.sort(ranked[ranked != END][:OWN_CLASSES])
     model = Classes(own, np.ones((CLASSES, PARTS)))
@@ -338,12 +338,11 @@ def test_chances_of_all_words_add_up_to_one():
     sizes = np.ones((CLASSES, PARTS))
     np.add.at(sizes, (target, part), n + 1)
     model = Classes(own, sizes)
-    everything = np.ones(len(values), bool)
     weights = np.zeros(((SHARED + len(values)) * WORD_ROWS, WIDTH), np.float32)
-    train(weights, np.ones(len(weights), np.float32), contexts(seen, places, values, everything), seen, model, 1.0)
+    train(weights, np.ones(len(weights), np.float32), contexts(seen, values), seen, model, 1.0)
 
     # Every known word after the same context, by putting each in the place of the last.
-    context = contexts(seen, places, values, everything)[:, 100]
+    context = contexts(seen, values)[:, 100]
     asked = Tokens(values, seen.groups[first], np.array([0, len(values)]))
     known = 10 ** log10_words(weights, np.repeat(context[:, None], len(values), axis=1), asked, n, model)
     upper = weights[context].sum(axis=0)
