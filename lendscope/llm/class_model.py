@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lendscope.llm.words import Texts, mix, words_of
+from lendscope.llm.words import LOWER, Texts, mix, words_of
 
 #: Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(0x656E64)
@@ -59,9 +59,11 @@ def tokens_of(texts: Texts) -> Tokens:
     inside[offsets[1:] - 1] = False
     values, groups = np.full(len(inside), END), np.zeros(len(inside), np.int64)
     values[inside] = words.hashes
-    # First two letters and the last tell languages and endings apart.
+    # First two letters and the last tell languages and endings apart. They are read as in the
+    # fingerprint, so that a word has one group however it is written.
     first, last = words.starts, words.ends - 1
-    spelled = (texts.data[first] | 0x20).astype(np.uint64) << np.uint64(16) | texts.data[np.minimum(first + 1, last)].astype(np.uint64) << np.uint64(8) | texts.data[last]
+    letters = [LOWER[texts.data[place]].astype(np.uint64) for place in (first, np.minimum(first + 1, last), last)]
+    spelled = (letters[0] | np.uint64(0x20)) << np.uint64(16) | letters[1] << np.uint64(8) | letters[2]
     groups[inside] = (mix(spelled) % np.uint64(GROUPS)).astype(np.int64)
     return Tokens(values, groups, offsets)
 

@@ -21,8 +21,9 @@ import pyarrow as pa
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
+#: Each byte, with A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C13
@@ -116,7 +117,7 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def words_of(texts: Texts, lower: bool = False, sums: np.ndarray | None = None, breaks: np.ndarray = SPACES) -> Words:
     """Cut texts into words at the bytes marked in ``breaks``; ``lower`` reads A-Z as a-z."""
-    data = _LOWER[texts.data] if lower else texts.data
+    data = LOWER[texts.data] if lower else texts.data
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~breaks[data]
     begins = inside[1:-1] & ~inside[:-2]

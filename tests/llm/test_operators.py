@@ -221,6 +221,17 @@ def test_scores_follow_counts_and_beat_them(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_capitals_make_no_other_word(spark):
+    texts = ["The END of the end", "tHe eNd OF THE End", "the end Of ÉTÉ"]
+    model = fit_language_model(table(spark, texts))
+    counts = Counter(w for t in texts for w in [*re.sub("[A-Z]", lambda x: x[0].lower(), t).split(), None])
+    assert (model.train_tokens, model.distinct_tokens) == (sum(counts.values()), len(counts)) == (17, 5)
+    scored = score_texts(table(spark, ["THE end", "the END", "the end"]), model).collect()
+    wanted = sum(math.log10((counts[w] + 1) / (17 + 5 + 1)) for w in ("the", "end", None))
+    assert len(scored) == 3 and all(math.isclose(row.base_score, wanted) and row.n_known == 3 for row in scored)
+    assert len({row.score for row in scored}) == 1
+
+
 def test_every_context_keeps_what_followed_it(spark):
     # Invented words, each always followed by the same one of two answers.
     pick = random.Random(12)
