@@ -3,8 +3,8 @@
 Each delivery adds to what is stored and reads as little of it as it can:
 
 - New applications, and credits and payments whose application is known, are appended to the
-  dimension and the facts. Records that come before their application wait in a relation of
-  their own, and move to the facts when it arrives.
+  dimension and the facts. Records that come before their application are marked as early where
+  they are stored, and stand first there. When an application arrives, only these are searched for its records.
 - Credit and payment history is kept as sums per applicant. A delivery appends its own sums, which
   add up with earlier ones; when there are many parts, they are merged into one.
 - Marts are computed from applications and these sums, never from all payments.
@@ -17,13 +17,30 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendscope.functions.casts import strict_int
 from lendscope.operators import core, history, marts, staging
 from lendscope.plans.build import MARTS, publish_view
 from lendscope.sources.csv_files import RAW_SCHEMAS
 from lendscope.sources.raw import APPLICATIONS, BUREAU, PAYMENTS
 from lendscope.sources.versions import MERGE_PARTS, VersionLog
 
+#: Marks stored credits and payments that came before their application.
+EARLY = "_early"
+
+
+def _marked(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Raw records with ``EARLY``: whether their application is not among the ``known`` ones.
+
+    Early records come first in each file, so that reading just them skips most of the rest.
+    """
+    found = known.distinct().withColumnRenamed("application_id", "_known")
+    own = strict_int(records["SK_ID_CURR"], records.schema["SK_ID_CURR"].dataType)
+    marked = records.join(found, own == F.col("_known"), "left")
+    return marked.select(*(records[c] for c in records.columns), F.col("_known").isNull().alias(EARLY)).sortWithinPartitions(F.col(EARLY).desc())
+
+
 class MartStore:
     """The published model of one portfolio, growing by deliveries.
 
@@ -55,24 +72,28 @@ class MartStore:
         def replace(df: DataFrame, relation: str) -> None:
             parts[relation] = [self.log.write(df, relation)]
 
-        new = {name: append(tables[name] if name in tables else self.spark.createDataFrame([], RAW_SCHEMAS[name]), name) for name in (APPLICATIONS, BUREAU, PAYMENTS)}
-        applications = staging.stg_applications(new[APPLICATIONS])
+        delivered = {name: tables[name] if name in tables else self.spark.createDataFrame([], RAW_SCHEMAS[name]) for name in (APPLICATIONS, BUREAU, PAYMENTS)}
+        applications = staging.stg_applications(append(delivered[APPLICATIONS], APPLICATIONS))
         append(core.dim_applicants(applications), "dim_applicants")
-        append(core.fct_applications(applications), "fct_applications")
-        keys = self.log.read(parts["fct_applications"]).select("application_id")
+        arrived = append(core.fct_applications(applications), "fct_applications").select("application_id")
+        known = self.log.read(parts["fct_applications"]).select("application_id")
 
-        credits, payments = staging.stg_bureau(new[BUREAU]), staging.stg_installments(new[PAYMENTS])
-        for records, waiting, fact, scoped in (
-            (credits, "waiting_credits", "fct_bureau_credits", core.fct_bureau_credits),
-            (payments, "waiting_payments", "fct_installments", core.fct_installments),
+        staged = {}
+        for name, stage, fact, facts in (
+            (BUREAU, staging.stg_bureau, "fct_bureau_credits", lambda df: df.select(*core.FCT_BUREAU_CREDITS_COLUMNS)),
+            (PAYMENTS, staging.stg_installments, "fct_installments", core.installment_facts),
         ):
-            if waiting in parts:
-                records = records.unionByName(self.log.read(parts[waiting]))
-            append(scoped(records, keys), fact)
-            replace(records.where("application_id is not null").join(keys, "application_id", "left_anti").select(*records.columns), waiting)
-
-        append(history.bureau_rollup(credits), "bureau_sums")
-        append(history.installment_sums(history.paid_installments(payments)), "payment_sums")
+            earlier = parts.get(name)
+            new = append(_marked(delivered[name], known), name)
+            staged[name] = stage(new)
+            records = stage(new.where(~F.col(EARLY)))
+            if earlier:
+                waiting = stage(self.log.read(earlier).where(EARLY))
+                records = records.unionByName(waiting.join(arrived, "application_id", "left_semi"))
+            append(facts(records), fact)
+
+        append(history.bureau_rollup(staged[BUREAU]), "bureau_sums")
+        append(history.installment_sums(history.paid_installments(staged[PAYMENTS])), "payment_sums")
         for relation, largest in (("bureau_sums", ["max_days_overdue"]), ("payment_sums", [])):
             if len(parts[relation]) >= MERGE_PARTS:
                 replace(history.merged_sums(self.log.read(parts[relation]), largest), relation)

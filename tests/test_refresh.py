@@ -7,6 +7,7 @@ from fixtures import raw_applications, raw_bureau, raw_payments, write_raw
 
 from lendscope.functions.casts import MONEY
 from lendscope.operators import insights, predictors
+from lendscope.plans.build import MARTS
 from lendscope.plans.model import CreditModel
 from lendscope.plans.refresh import MartStore
 from lendscope.sources.raw import RAW_TABLES
@@ -53,6 +54,20 @@ def test_any_split_gives_the_relations_of_one_build(spark, raw, scratch_dir, see
     assert as_text(spark.table(f"t_refresh_{seed}.fct_installments")) == as_text(whole["fct_installments"])
 
 
+def test_records_are_stored_once_and_found_when_their_application_comes(spark, raw, scratch_dir):
+    store = MartStore(spark, f"{scratch_dir}/store", "t_refresh_once")
+    late = {name: df for name, df in raw.items() if name == "application_train"}
+    store.deliver("records", {name: df for name, df in raw.items() if name not in late})
+    assert store.relations()["fct_installments"].isEmpty() and store.relations()["fct_bureau_credits"].isEmpty()
+    store.deliver("applications", late)
+    keys = {row.SK_ID_CURR for row in late["application_train"].collect()}
+    for name, fact in (("bureau", "fct_bureau_credits"), ("installments_payments", "fct_installments")):
+        assert store.relations()[fact].count() == sum(row.SK_ID_CURR in keys for row in raw[name].collect()) > 0
+    # Neither delivery copies records that still wait: each relation is one of those published, or sums of them.
+    stored = set(store.log.parts())
+    assert stored == {*RAW_TABLES, "dim_applicants", "fct_applications", "fct_bureau_credits", "fct_installments", "bureau_sums", "payment_sums", *MARTS}
+
+
 def test_predictor_strength_counts_all_pairs(spark, scratch_dir):
     pick = random.Random(5)
     rows = [(pick.choice([0, 0, 1]), pick.choice([None, *range(6)]), pick.random(), 3, None) for _ in range(300)]
