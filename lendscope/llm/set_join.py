@@ -40,6 +40,9 @@ from lendscope.llm.words import Texts, mix, run_hashes, texts_of, within_text, w
 COUNTERS, LEVELS = 2**20, 2**11
 COUNTER_BLOCKS = 64
 
+#: Bits of the filters that tell whose texts are needed, as a power of two.
+CLASS_FILTER_BITS = 25
+
 
 def shingles(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all runs of ``length`` words with the number of their text; a shorter text is one run."""
@@ -148,17 +151,20 @@ def _entries(classes: DataFrame, percent: int) -> DataFrame:
     return stored(classes.select("class", "n", "lists").mapInArrow(per_batch(expand), "token long, class long, n long, room long"), "shingle_lists")
 
 
-def _candidate_texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Texts of all classes that are listed with others, by ``class``."""
-    ids = entries.select(F.col("class").alias("value")).distinct()
-    wanted = rows.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("value").alias("value")), 23))
+def _may_have(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows ``class``, ``text`` whose class is in the column ``value`` of ``ids``, and a few others; nothing is shuffled for it but ids."""
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(ids.select(F.xxhash64("value").alias("value")), CLASS_FILTER_BITS))
 
     def pick(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(passes(wanted.value, batch.column("hash").to_numpy()))).select(["class", "text"])
 
-    hashed = rows.where("id is not null").select(F.col("id").alias("class"), "text", F.xxhash64("id").alias("hash"))
-    found = hashed.mapInArrow(per_batch(pick), "class long, text binary")
-    return stored(found.join(ids, F.col("class") == F.col("value"), "left_semi"), "candidate_texts")
+    return texts.select("class", "text", F.xxhash64("class").alias("hash")).mapInArrow(per_batch(pick), "class long, text binary")
+
+
+def _candidate_texts(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Texts of all classes that are listed with others, and a few others, by ``class``."""
+    texts = rows.where("id is not null").select(F.col("id").alias("class"), "text")
+    return stored(_may_have(texts, entries.select(F.col("class").alias("value")).distinct()), "candidate_texts")
 
 
 def _distinct(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +182,9 @@ def _distinct(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    first = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
+    """Pairs ``a``, ``b`` with both texts. Only texts that a pair needs are shuffled to meet it."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    first, second = (_may_have(texts, pairs.select(F.col(side).alias("value"))).toDF(side, f"text_{side}") for side in ("a", "b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lendscope.llm.archives import read_archive, write_archive
 from lendscope.llm.class_model import (
@@ -21,7 +22,7 @@ from lendscope.llm.mixing import mix_sources, mixed_documents
 from lendscope.llm.neighbour_votes import fit_votes, score_documents
 from lendscope.llm.pieces import PieceModel, encode_pieces
 from lendscope.llm.repetition import repetition_rules
-from lendscope.llm.set_join import link_sets
+from lendscope.llm.set_join import _may_have, _with_texts, link_sets
 from lendscope.llm.shared_passages import remove_shared_passages
 from lendscope.llm.toxicity import fit_linear, fit_toxicity_chain, score_toxicity, train_chain
 from lendscope.llm.vector_links import link_vectors
@@ -200,6 +201,15 @@ def test_archives_round_trip(spark, scratch_dir):
         assert (row.record_type, row.refers_to) == (("response", None) if keeper == page_id else ("revisit", keeper))
 
 
+def test_only_texts_of_a_pair_are_shuffled_to_meet_it(spark):
+    texts = table(spark, [f"text {i}" for i in range(2000)]).select(F.col("doc_id").alias("class"), F.col("text").cast("binary").alias("text"))
+    found = _may_have(texts, spark.createDataFrame([(5,), (1999,), (5,), (7000,)], "value long"))
+    ids = [row["class"] for row in found.collect()]
+    assert {5, 1999} <= set(ids) and len(ids) < 20
+    pairs = spark.createDataFrame([(5, 1999), (3, 5)], "a long, b long")
+    assert {(r.a, r.b, bytes(r.text_a), bytes(r.text_b)) for r in _with_texts(pairs, texts).collect()} == {(5, 1999, b"text 5", b"text 1999"), (3, 5, b"text 3", b"text 5")}
+
+
 def test_scores_follow_counts_and_beat_them(spark):
     # Invented texts in which each word is followed by one of two.
     pick, texts = random.Random(8), []
