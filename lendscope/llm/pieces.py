@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from lendscope.llm.stored import per_batch, text_rows
+from lendscope.llm.stored import KEPT, per_batch, text_rows
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
@@ -228,15 +228,12 @@ class PieceModel:
         return list(chain.from_iterable([x[0] for x in found])), decoded[1:] if self.prefix else decoded
 
 
-_MODELS: dict[str, PieceModel] = {}
-
-
 def _model(name: str) -> PieceModel:
     """The task's copy of a model file that the session has handed to all executors."""
-    if name not in _MODELS:
+    if name not in KEPT:
         with open(SparkFiles.get(name), "rb") as file:
-            _MODELS[name] = PieceModel(file.read())
-    return _MODELS[name]
+            KEPT[name] = PieceModel(file.read())
+    return KEPT[name]
 
 
 def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -260,7 +257,7 @@ def encode_pieces(documents: DataFrame, model_file: str, id_column: str = "doc_i
         return pa.RecordBatch.from_arrays([batch.column("id"), lists, pa.array(decoded, pa.string())], names=["id", "ids", "decoded"])
 
     rows = text_rows(documents, id_column, text_column)
-    found = rows.mapInArrow(per_batch(encode), f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded string")
+    found = rows.mapInArrow(per_batch(encode, keep=name), f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>, decoded string")
     return found.withColumnRenamed("id", id_column)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +67,47 @@ def keyed_rows(df: DataFrame, id_column: str) -> DataFrame:
     return rows.join(shared, own == F.col("shared_id"), "left").select(F.when(own.isNotNull() & F.col("shared_id").isNull(), own).otherwise(F.col("mark")).alias("key"), "row")
 
 
-#: Rows that a task works on at once.
-BATCH_ROWS = 2_000
+#: Rows that a task works on at once, and bytes of their texts; a longer text is worked on alone.
+BATCH_ROWS, PIECE_BYTES = 2_000, 1_000_000
 
 
-def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function of one Arrow batch as the iterator function that ``mapInArrow`` wants; it gets a few rows at a time."""
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch cut into runs of rows that are few and short enough to work on at once."""
+    ends = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_binary(column.type) or pa.types.is_string(column.type):
+            ends += np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(), dtype=np.int64)
+    first, done = 0, 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(ends, done + PIECE_BYTES, "right"))
+        last = min(max(last, first + 1), first + BATCH_ROWS, batch.num_rows)
+        yield batch.slice(first, last - first)
+        first, done = last, int(ends[last - 1])
+
+
+#: What the worker process keeps from task to task, such as a model with the words it has met.
+KEPT: dict[str, object] = {}
+
+
+def keep_only(name: str | None) -> None:
+    """Free what the worker process keeps under other names; its next tasks are of another kind."""
+    for other in KEPT.keys() - {name}:
+        del KEPT[other]
+
+
+def per_batch(work: Callable[[pa.RecordBatch], pa.RecordBatch], keep: str | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function of one Arrow batch as the iterator function that ``mapInArrow`` wants.
+
+    It gets a few rows at a time. What it makes of a text's words takes many times the text's
+    size, and a worker process keeps much of the memory that it once needed. ``keep`` names what
+    the function wants to find again in ``KEPT``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_only(keep)
         for batch in batches:
-            for first in range(0, batch.num_rows, BATCH_ROWS):
-                yield work(batch.slice(first, BATCH_ROWS))
+            for piece in _pieces(batch):
+                yield work(piece)
         # The worker process waits for its next task; what it no longer needs goes back to the machine.
         pa.default_memory_pool().release_unused()
 

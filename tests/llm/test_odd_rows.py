@@ -4,11 +4,13 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendscope.llm import toxicity
 from lendscope.llm.archives import read_archive, write_archive
 from lendscope.llm.pieces import PieceModel
+from lendscope.llm.stored import KEPT, per_batch
 from lendscope.llm.vector_links import link_vectors
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -59,3 +61,22 @@ def test_addresses_come_back_as_they_were(spark, scratch_dir):
     pages = spark.createDataFrame([(i, url, "<p>") for i, url in enumerate(urls)], "page_id long, url string, html string")
     write_archive(pages, f"{scratch_dir}/pages")
     assert [r.url for r in read_archive(spark, f"{scratch_dir}/pages").orderBy("page_id").collect()] == urls
+
+
+def test_long_texts_are_worked_on_a_few_at_a_time():
+    sizes = [10_000] * 300 + [3_000_000, None, 0, 5] + [200_000] * 20
+    texts = pa.array([None if n is None else b"x" * n for n in sizes], pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), texts, texts], names=["id", "text_a", "text_b"])
+    pieces = list(per_batch(lambda piece: piece)([batch.slice(1), batch.slice(0, 0)]))
+    assert pa.Table.from_batches(pieces).equals(pa.Table.from_batches([batch.slice(1)]))
+    assert max(sum(len(x or b"") for x in piece["text_a"].to_pylist()) for piece in pieces if piece.num_rows > 1) <= 500_000
+    assert len(pieces) < 30
+
+
+def test_a_worker_frees_what_only_other_work_needs():
+    batch = pa.RecordBatch.from_arrays([pa.array([1])], names=["id"])
+    KEPT["model"] = "a large model"
+    list(per_batch(lambda piece: piece, keep="model")([batch]))
+    assert KEPT == {"model": "a large model"}
+    list(per_batch(lambda piece: piece)([batch]))
+    assert KEPT == {}
